@@ -56,7 +56,7 @@ def order_delivery_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery fact: one row per delivered CLOSED order with its recomputed sum."""
     src = load_sources(spark, base_dir)
     loaded = _loaded(src)
-    return m.fct_order_delivery(loaded, m.dm_deliveries(src.delivery_feed, loaded, src.courier_feed))
+    return m.fct_order_delivery(loaded, m.order_deliveries(src.delivery_feed, src.courier_feed))
 
 
 def product_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def product_sales_first_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales fact reduced to one product line per order (earliest product version)."""
     src = load_sources(spark, base_dir)
     loaded = _loaded(src)
-    sales = m.fct_product_sales(loaded, src.restaurant_docs, src.bonus_outbox)
-    return m.fct_product_sales_first_line(sales, loaded, m.dm_products(src.restaurant_docs))
+    sales = m.product_sales_with_orders(loaded, src.restaurant_docs, src.bonus_outbox)
+    return m.fct_product_sales_first_line(sales, m.dm_products(src.restaurant_docs))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -85,11 +85,16 @@ def dm_users(user_docs: DataFrame) -> DataFrame:
 
 
 def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
-    """Distinct restaurant document versions with their menus."""
+    """Distinct restaurant document versions with their menus.
+
+    Partitioned by restaurant first, so the de-duplication and the per-restaurant interval
+    window that follows share one shuffle.
+    """
     return (restaurant_docs.select(F.col("_id").alias("restaurant_id"),
                                    F.col("name").alias("restaurant_name"),
                                    parse_ts("update_ts").alias("active_from"),
                                    F.col("menu"))
+            .repartition("restaurant_id")
             .dropDuplicates(["restaurant_id", "active_from"]))
 
 
@@ -165,21 +170,34 @@ def delivery_records(delivery_feed: DataFrame) -> DataFrame:
             .withColumn("is_valid", F.col("rate").between(1, 5) & F.col("delivery_ts_parsed").isNotNull()))
 
 
-def dm_deliveries(delivery_feed: DataFrame, loaded: DataFrame, courier_feed: DataFrame) -> DataFrame:
-    """Delivery dimension: per loaded order, its latest valid delivery with a known courier."""
-    recs = delivery_records(delivery_feed).where("is_valid")
-    recs = (recs.join(loaded.select(F.col("order_key").alias("order_id")), "order_id", "left_semi")
-                .join(courier_feed.select(F.col("_id").alias("courier_id")), "courier_id", "left_semi"))
+def order_deliveries(delivery_feed: DataFrame, courier_feed: DataFrame) -> DataFrame:
+    """Per order id, its latest valid delivery record with a known courier.
+
+    Whether the order itself is loaded does not change which of its records is latest, so
+    callers filter orders afterwards (a semi-join for the dimension, the inner join of the
+    fact) and the order states are derived only once per plan.
+    """
+    recs = (delivery_records(delivery_feed).where("is_valid")
+            .join(courier_feed.select(F.col("_id").alias("courier_id")), "courier_id", "left_semi"))
     one = latest_by_key(recs, ["order_id"], ["delivery_ts_parsed", "delivery_id", "pulled_at"])
     return one.select(F.col("order_id").alias("order_key"), "delivery_id", "courier_id", "address",
                       F.col("delivery_ts_parsed").alias("delivery_ts"), "rate",
                       F.coalesce(F.col("tip_sum"), F.lit(Decimal("0.00")).cast("decimal(14,2)")).alias("tip_sum"))
 
 
+def dm_deliveries(delivery_feed: DataFrame, loaded: DataFrame, courier_feed: DataFrame) -> DataFrame:
+    """Delivery dimension: per loaded order, its latest valid delivery with a known courier."""
+    return order_deliveries(delivery_feed, courier_feed).join(loaded.select("order_key"), "order_key", "left_semi")
+
+
 # --------------------------------------------------------------------------- facts
 
 def fct_order_delivery(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivery fact: one row per delivered CLOSED order with its recomputed order sum."""
+    """Delivery fact: one row per delivered CLOSED order with its recomputed order sum.
+
+    ``deliveries`` is :func:`order_deliveries` (or the delivery dimension): the inner join
+    with CLOSED loaded orders keeps only deliveries of loaded orders.
+    """
     closed = loaded.where(F.col("final_status") == CLOSED).select(
         "order_key", "restaurant_id", "order_ts", to_money(order_sum(F.col("order_items"))).alias("order_sum"))
     return closed.join(deliveries, "order_key", "inner").select(
@@ -217,21 +235,28 @@ def bonus_lines(events: DataFrame) -> DataFrame:
 def order_lines(closed: DataFrame, restaurant_docs: DataFrame) -> DataFrame:
     """Items of CLOSED orders with price and quantity whose product is on some menu
     version of the order's restaurant."""
-    menu = menu_listings(restaurant_docs).select("restaurant_id", "product_id")
-    return (closed.select("order_key", "restaurant_id", F.explode("order_items").alias("i"))
+    menu = restaurant_docs.select(F.col("_id").alias("restaurant_id"), F.explode("menu._id").alias("product_id"))
+    return (closed.select("order_key", "restaurant_id", "update_ts", "order_ts", F.explode("order_items").alias("i"))
             .where(F.col("i.price").isNotNull() & F.col("i.quantity").isNotNull())
-            .select("order_key", "restaurant_id", F.col("i.id").alias("product_id"),
+            .select("order_key", "restaurant_id", "update_ts", "order_ts", F.col("i.id").alias("product_id"),
                     F.col("i.price").alias("price"), F.col("i.quantity").alias("quantity"))
             .join(menu, ["restaurant_id", "product_id"], "left_semi"))
 
 
-def fct_product_sales(loaded: DataFrame, restaurant_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
-    """Sales fact: per CLOSED order and product, quantity, value and the bonus amounts of
-    the order's latest bonus event. Both sides are summed to (order, product) before the
-    join, so a repeated line or a replayed event cannot fan out the totals."""
+SALES_COLUMNS = ["order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
+
+
+def product_sales_with_orders(loaded: DataFrame, restaurant_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
+    """Sales rows plus their order's restaurant, last update and order time.
+
+    Both sides are summed to (order, product) before the join, so a repeated line or a
+    replayed event cannot fan out the totals. The order attributes depend on the order
+    key alone and ride along as grouping keys: the rows are already partitioned by order
+    key, so this costs no shuffle and spares consumers a second pass over the order states.
+    """
     closed = loaded.where(F.col("final_status") == CLOSED)
     sales = (order_lines(closed, restaurant_docs)
-             .groupBy("order_key", "product_id")
+             .groupBy("order_key", "product_id", "restaurant_id", "update_ts", "order_ts")
              .agg(F.sum("quantity").cast("int").alias("count"),
                   F.max("price").alias("price"),
                   to_money(F.sum(F.col("quantity") * F.col("price"))).alias("total_sum")))
@@ -239,15 +264,22 @@ def fct_product_sales(loaded: DataFrame, restaurant_docs: DataFrame, bonus_outbo
              .groupBy(F.col("order_id").alias("order_key"), "product_id")
              .agg(to_money(F.sum("bonus_payment")).alias("bonus_payment"),
                   to_money(F.sum("bonus_grant")).alias("bonus_grant")))
-    return sales.join(bonus, ["order_key", "product_id"], "inner").select(
-        "order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant")
+    return sales.join(bonus, ["order_key", "product_id"], "inner")
 
 
-def fct_product_sales_first_line(sales: DataFrame, loaded: DataFrame, products: DataFrame) -> DataFrame:
+def fct_product_sales(loaded: DataFrame, restaurant_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
+    """Sales fact: per CLOSED order and product, quantity, value and the bonus amounts of
+    the order's latest bonus event."""
+    return product_sales_with_orders(loaded, restaurant_docs, bonus_outbox).select(*SALES_COLUMNS)
+
+
+def fct_product_sales_first_line(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One sales row per order: the product whose version (valid at the order's last
-    update, else open) starts earliest, ties by the smaller product id."""
-    orders = loaded.select(F.col("order_key").alias("__ok"), "restaurant_id", "update_ts")
-    probe = sales.join(orders, sales["order_key"] == orders["__ok"], "inner").drop("__ok")
+    update, else open) starts earliest, ties by the smaller product id.
+
+    ``sales`` comes from :func:`product_sales_with_orders`.
+    """
+    probe = sales
     v = products.select(F.col("product_id").alias("__pid"), F.col("restaurant_id").alias("__rid"),
                         F.col("active_from").alias("__from"), F.col("active_to").alias("__to"))
     resolved = asof_join(probe, v, [("product_id", "__pid"), ("restaurant_id", "__rid")], "update_ts",
@@ -318,14 +350,14 @@ SETTLEMENT_MEASURES = ["orders_count", "orders_total_sum", "orders_bonus_payment
                        "orders_bonus_granted_sum", "order_processing_fee", "restaurant_reward_sum"]
 
 
-def settlement_orders(sales: DataFrame, loaded: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Per order with sales: restaurant, order time, resolved restaurant version and sums."""
-    per_order = sales.groupBy("order_key").agg(F.sum("total_sum").alias("total"),
-                                                F.sum("bonus_payment").alias("paid"),
-                                                F.sum("bonus_grant").alias("granted"))
-    orders = resolve_restaurant_version(
-        loaded.select("order_key", "restaurant_id", "update_ts", "order_ts"), restaurants, "latest")
-    return per_order.join(orders, "order_key", "inner")
+def settlement_orders(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per order with sales: restaurant, order time, resolved restaurant version and sums.
+
+    ``sales`` comes from :func:`product_sales_with_orders`.
+    """
+    per_order = sales.groupBy("order_key", "restaurant_id", "update_ts", "order_ts").agg(
+        F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("paid"), F.sum("bonus_grant").alias("granted"))
+    return resolve_restaurant_version(per_order, restaurants, "latest").drop("update_ts")
 
 
 def settlement_rollup(per_order: DataFrame, grain: list[str]) -> DataFrame:
@@ -345,15 +377,15 @@ def settlement_rollup(per_order: DataFrame, grain: list[str]) -> DataFrame:
         to_money(F.col("total") - fee - F.col("paid")).alias("restaurant_reward_sum"))
 
 
-def settlement_report(sales: DataFrame, loaded: DataFrame, restaurants: DataFrame) -> DataFrame:
+def settlement_report(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Daily restaurant settlement: what each restaurant is owed per order date."""
-    per_order = settlement_orders(sales, loaded, restaurants).withColumn("settlement_date", F.to_date("order_ts"))
+    per_order = settlement_orders(sales, restaurants).withColumn("settlement_date", F.to_date("order_ts"))
     return settlement_rollup(per_order, ["settlement_date"])
 
 
-def settlement_monthly(sales: DataFrame, loaded: DataFrame, restaurants: DataFrame) -> DataFrame:
+def settlement_monthly(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Restaurant settlement per calendar month of the order date."""
-    per_order = (settlement_orders(sales, loaded, restaurants)
+    per_order = (settlement_orders(sales, restaurants)
                  .withColumn("settlement_year", F.year("order_ts").cast("smallint"))
                  .withColumn("settlement_month", F.month("order_ts").cast("smallint")))
     return settlement_rollup(per_order, ["settlement_year", "settlement_month"])
