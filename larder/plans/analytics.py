@@ -233,7 +233,7 @@ def assign_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select("restaurant_id", "active_from", version_key("restaurant_id", "active_from").alias("id"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 _LATEST_DELIVERIES = """
 latest_deliveries AS (

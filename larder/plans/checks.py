@@ -209,7 +209,7 @@ def reconcile_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_test_log(spark, result)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 CHECK_ROW_CONSTRAINTS_SQL = """
 WITH u AS (SELECT * FROM user_docs QUALIFY row_number() OVER (PARTITION BY _id ORDER BY CAST(update_ts AS TIMESTAMP) DESC) = 1),

@@ -73,7 +73,7 @@ def product_sales_first_line(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.fct_product_sales_first_line(sales, m.dm_products(src.restaurant_docs))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 USERS_DIMENSION_SQL = """
 SELECT _id AS user_id, name AS user_name, login AS user_login FROM user_docs

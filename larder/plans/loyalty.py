@@ -82,7 +82,7 @@ def latest_user_rank(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("known"), F.lit(False)).alias("known_rank")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 BONUS_TRANSACTION_LINES_SQL = """
 WITH e AS (SELECT id, event_value FROM bonus_outbox WHERE event_type = 'bonus_transaction' AND json_valid(event_value)),

@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the jobs' reference queries.
+"""SQL fragments (DuckDB dialect) shared by the jobs' equivalent SQL statements.
 
 Each job that can state its result in plain SQL carries a ``*_SQL`` constant beside its
 code; the test suite runs that SQL in DuckDB over the same source tables (registered as

@@ -288,7 +288,7 @@ def validate_delivery_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 STAGE_BONUS_RANKS_SQL = "SELECT DISTINCT ON (id) * FROM bonus_ranks"
 STAGE_BONUS_USERS_SQL = "SELECT DISTINCT ON (id) * FROM bonus_users"

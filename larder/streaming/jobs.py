@@ -249,7 +249,7 @@ def _schema_of(spark: SparkSession, transform, input_schema: T.StructType) -> T.
     return transform(spark.createDataFrame([], input_schema)).schema
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 STREAM_DEDUP_DELIVERIES_SQL = """
 SELECT delivery_id, order_id, courier_id, delivery_ts, rate, sum, tip_sum, pulled_at FROM delivery_feed

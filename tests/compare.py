@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark job with its reference SQL run in DuckDB."""
+"""Helpers to compare a Spark job with its equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 

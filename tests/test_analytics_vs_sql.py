@@ -1,4 +1,4 @@
-"""Analytics reports agree with their reference SQL, on clean and on odd rows."""
+"""Analytics reports agree with their equivalent SQL, on clean and on odd rows."""
 
 import os
 

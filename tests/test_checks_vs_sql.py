@@ -1,4 +1,4 @@
-"""Data-quality checks agree with their reference SQL, on clean and on odd rows."""
+"""Data-quality checks agree with their equivalent SQL, on clean and on odd rows."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Loyalty jobs agree with their reference SQL; malformed payloads are set aside."""
+"""Loyalty jobs agree with their equivalent SQL; malformed payloads are set aside."""
 
 import os
 
