@@ -6,8 +6,6 @@ checked on read, so a drifted export fails at the scan instead of deep inside a
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -92,39 +90,50 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one source table and check its schema against :data:`SOURCE_SCHEMAS`."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one source table with its fixed schema from :data:`SOURCE_SCHEMAS`.
+
+    Giving the schema skips footer-based inference (no schema merge over many files); a
+    file whose columns do not have these types fails at the scan.
+    """
+    reader = spark.read
     expected = SOURCE_SCHEMAS.get(name)
     if expected is not None:
-        got = {f.name: f.dataType for f in df.schema.fields}
-        for f in expected.fields:
-            if f.name not in got:
-                raise ValueError(f"{name}: column {f.name} missing")
-            if got[f.name] != f.dataType:
-                raise ValueError(f"{name}.{f.name}: expected {f.dataType.simpleString()}, got {got[f.name].simpleString()}")
-        df = df.select(*[f.name for f in expected.fields])
-    return df
+        reader = reader.schema(expected)
+    return reader.parquet(table_path(base_dir, name))
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The raw inputs of one warehouse run."""
+SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
-    bonus_ranks: DataFrame
-    bonus_users: DataFrame
-    bonus_outbox: DataFrame
-    user_docs: DataFrame
-    restaurant_docs: DataFrame
-    order_docs: DataFrame
-    courier_feed: DataFrame
-    delivery_feed: DataFrame
+
+class Sources:
+    """The raw inputs of one warehouse run, one DataFrame per source table.
+
+    Tables are either given (``Sources(order_docs=df, ...)``) or read on first use through
+    ``loader``, so a job only plans scans of the tables it touches.
+    """
+
+    def __init__(self, loader=None, **frames: DataFrame):
+        unknown = set(frames) - set(SOURCE_TABLES)
+        if unknown:
+            raise TypeError(f"unknown source tables: {sorted(unknown)}")
+        if loader is None and set(frames) != set(SOURCE_TABLES):
+            raise TypeError(f"missing source tables: {sorted(set(SOURCE_TABLES) - set(frames))}")
+        self._frames = dict(frames)
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SOURCE_TABLES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def replace(self, **changes: DataFrame) -> "Sources":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
-        values.update(changes)
-        return Sources(**values)
+        frames = {n: getattr(self, n) for n in SOURCE_TABLES}
+        frames.update(changes)
+        return Sources(**frames)
 
 
 def load_sources(spark: SparkSession, base_dir: str) -> Sources:
-    """Lazily read all eight source tables from ``base_dir``."""
-    return Sources(**{name: read_table(spark, base_dir, name) for name in SOURCE_SCHEMAS})
+    """The source tables under ``base_dir``, read lazily on first use."""
+    return Sources(loader=lambda name: read_table(spark, base_dir, name))
