@@ -221,7 +221,7 @@ def warehouse_streams(spark: SparkSession, landing_dir: str, wh: Warehouse, root
     def sink_for(table):
         def apply(df: DataFrame, batch_id: int) -> None:
             with lock:
-                run_batch(wh, Sources(**{**empty, table: df}))
+                run_batch(wh, Sources(**{**empty, table: df}), tables={table})
         return apply
 
     queries = []
