@@ -17,9 +17,6 @@ from larder.plans import model as m
 from larder.plans.cdm import settlement_from_sources
 from larder.sources.tables import Sources, load_sources
 
-VIOLATION_COLUMNS = ["source", "object_id", "item_id", "rule"]
-
-
 def _rule(df: DataFrame, source: str, obj: str, item, cond, rule: str) -> DataFrame:
     item_col = F.lit(None).cast("string") if item is None else F.col(item)
     return df.where(cond).select(F.lit(source).alias("source"), F.col(obj).alias("object_id"),

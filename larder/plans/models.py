@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,23 @@ TRAIN_SHARE = 0.8
 SEED = 7
 
 
-def _categorical(cols: list[str]) -> list:
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__ix", outputCol=f"{c}__oh", handleInvalid="keep"))
-    return stages
+# Weight, in rows, of the overall mean when smoothing a per-key mean.
+SMOOTHING_ROWS = 20
+
+
+def mean_encode(train: DataFrame, frames: list[DataFrame], key: str, label: str, name: str) -> list[DataFrame]:
+    """Add ``name`` = the smoothed mean of ``label`` per ``key`` in ``train`` to each frame.
+
+    Ids of couriers and restaurants are encoded by what they did in the training window
+    instead of one-hot: one grouped aggregate (partial, so a hot key costs one row per
+    task), joined back to each frame; unseen keys get the overall mean. The feature width
+    stays fixed whatever the number of distinct ids.
+    """
+    prior = train.agg(F.avg(label)).first()[0] or 0.0
+    k = float(SMOOTHING_ROWS)
+    stats = train.groupBy(key).agg(F.sum(label).alias("__s"), F.count(F.lit(1)).alias("__n"))
+    enc = stats.select(key, ((F.col("__s") + F.lit(prior * k)) / (F.col("__n") + F.lit(k))).alias(name))
+    return [f.join(enc, key, "left").fillna({name: prior}) for f in frames]
 
 
 def time_cut(df: DataFrame, ts: str, share: float = TRAIN_SHARE):
@@ -62,16 +73,17 @@ def delivery_features(src: Sources) -> DataFrame:
 
 
 def rating_pipeline() -> Pipeline:
-    stages = _categorical(["courier_id", "restaurant_id"])
-    stages.append(VectorAssembler(inputCols=["courier_id__oh", "restaurant_id__oh", "hour", "minutes", "log_value"],
-                                  outputCol="features"))
-    stages.append(RandomForestRegressor(featuresCol="features", labelCol="rate", predictionCol="raw_prediction",
-                                        numTrees=40, maxDepth=6, seed=SEED))
-    return Pipeline(stages=stages)
+    assemble = VectorAssembler(inputCols=["courier_rate", "restaurant_rate", "hour", "minutes", "log_value"],
+                               outputCol="features")
+    forest = RandomForestRegressor(featuresCol="features", labelCol="rate", predictionCol="raw_prediction",
+                                   numTrees=40, maxDepth=6, seed=SEED)
+    return Pipeline(stages=[assemble, forest])
 
 
 def fit_rating_model(features: DataFrame):
     train, test = _split(features, "order_time")
+    train, test = mean_encode(train, [train, test], "courier_id", "rate", "courier_rate")
+    train, test = mean_encode(train, [train, test], "restaurant_id", "rate", "restaurant_rate")
     fitted = rating_pipeline().fit(train)
     scored = fitted.transform(test).withColumn("predicted_rate", F.least(F.lit(5.0), F.greatest(F.lit(1.0), "raw_prediction")))
     return fitted, train, scored
@@ -111,30 +123,34 @@ def order_features(src: Sources) -> DataFrame:
 
 
 def cancellation_pipeline() -> Pipeline:
-    stages = _categorical(["restaurant_id"])
-    stages.append(VectorAssembler(inputCols=["restaurant_id__oh", "hour", "items", "log_value", "user_orders",
-                                             "user_cancels"], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    return Pipeline(stages=stages)
+    assemble = VectorAssembler(inputCols=["restaurant_cancel_rate", "hour", "items", "log_value", "user_orders",
+                                          "user_cancels"], outputCol="features")
+    return Pipeline(stages=[assemble, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                                                         regParam=0.01)])
+
+
+def fit_cancellation_model(train: DataFrame, score: DataFrame):
+    """Fit on finished orders ``train``; return the model and ``score`` with probabilities."""
+    train, score = mean_encode(train, [train, score], "restaurant_id", "label", "restaurant_cancel_rate")
+    fitted = cancellation_pipeline().fit(train)
+    return fitted, fitted.transform(score).withColumn("p_cancel", vector_to_array("probability")[1])
 
 
 def order_cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each still-open order ends CANCELLED, from a model fit on finished orders."""
     f = order_features(load_sources(spark, base_dir))
-    fitted = cancellation_pipeline().fit(f.where(F.col("final_status").isin(*m.FINISHED)))
-    scored = fitted.transform(f.where(F.col("final_status") == "OPEN"))
-    return scored.select(F.col("order_key").alias("order_id"), "user_id", "restaurant_id",
-                         vector_to_array("probability")[1].alias("p_cancel"))
+    _, scored = fit_cancellation_model(f.where(F.col("final_status").isin(*m.FINISHED)),
+                                       f.where(F.col("final_status") == "OPEN"))
+    return scored.select(F.col("order_key").alias("order_id"), "user_id", "restaurant_id", "p_cancel")
 
 
 # --------------------------------------------------------------------------- delivery duration
 
 def duration_pipeline() -> Pipeline:
-    stages = _categorical(["restaurant_id"])
-    stages.append(VectorAssembler(inputCols=["restaurant_id__oh", "hour"], outputCol="features"))
-    stages.append(RandomForestRegressor(featuresCol="features", labelCol="minutes", predictionCol="forecast_minutes",
-                                        numTrees=40, maxDepth=8, seed=SEED))
-    return Pipeline(stages=stages)
+    assemble = VectorAssembler(inputCols=["restaurant_minutes", "hour"], outputCol="features")
+    forest = RandomForestRegressor(featuresCol="features", labelCol="minutes", predictionCol="forecast_minutes",
+                                   numTrees=40, maxDepth=8, seed=SEED)
+    return Pipeline(stages=[assemble, forest])
 
 
 def delivery_duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,9 +159,10 @@ def delivery_duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     as a promise that is kept nine times in ten."""
     f = delivery_features(load_sources(spark, base_dir))
     train, _ = _split(f, "order_time")
-    fitted = duration_pipeline().fit(train)
     grid = train.groupBy("restaurant_id", "hour").agg(
         F.count(F.lit(1)).alias("history"),
         F.percentile_approx("minutes", 0.9, 10_000).alias("promise_minutes"))
+    train, grid = mean_encode(train, [train, grid], "restaurant_id", "minutes", "restaurant_minutes")
+    fitted = duration_pipeline().fit(train)
     return fitted.transform(grid).select(
         "restaurant_id", F.col("hour").cast("int").alias("hour"), "history", "forecast_minutes", "promise_minutes")

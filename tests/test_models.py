@@ -1,6 +1,5 @@
 """Learned models, checked on held-out (newest) data."""
 
-import os
 
 from pyspark.sql import functions as F
 
@@ -22,9 +21,8 @@ def test_rating_model_beats_mean_on_held_out(spark, sf001):
 def test_cancellation_probabilities_are_calibrated_on_held_out(spark, sf001):
     f = md.order_features(load_sources(spark, sf001)).where(F.col("final_status").isin("CLOSED", "CANCELLED"))
     train, test = md._split(f, "order_time")
-    scored = md.cancellation_pipeline().fit(train).transform(test).withColumn(
-        "p", md.vector_to_array("probability")[1])
-    r = scored.agg(F.avg("p").alias("p"), F.avg("label").alias("rate")).first()
+    _, scored = md.fit_cancellation_model(train, test)
+    r = scored.agg(F.avg("p_cancel").alias("p"), F.avg("label").alias("rate")).first()
     assert abs(r["p"] - r["rate"]) < 0.05
 
 

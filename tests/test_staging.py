@@ -5,7 +5,6 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
-import duckdb
 import pytest
 
 from larder.plans import staging as st
