@@ -43,3 +43,16 @@ def test_stopped_run_leaves_previous_state(spark, sf001):
 def test_reconcile_settlement_passes(spark, odd):
     r = checks.reconcile_settlement(spark, odd).collect()
     assert len(r) == 1 and r[0]["test_result"] and r[0]["unmatched_rows"] == 0
+
+
+def test_compaction_keeps_rows_and_results(spark, sf001):
+    src = load_sources(spark, sf001)
+    wh = Warehouse(spark, "compaction-test")
+    cuts = [__import__("datetime").datetime(2022, m, 1) for m in (3, 6, 9)]
+    start = None
+    for i, end in enumerate([*cuts, None]):
+        state = run_batch(wh, source_slice(src, start, end, first=(i == 0)), max_log_folders=2)
+        start = end
+    assert all(len(state.paths[n]) <= 3 for n in ("order_docs", "delivery_feed", "courier_feed"))
+    assert state.tables["order_docs"].count() == src.order_docs.dropDuplicates(["_id", "update_ts"]).count()
+    assert_same_rows(state.tables["dm_courier_ledger"], sf001, cdm.COURIER_LEDGER_SQL)
