@@ -10,7 +10,6 @@ query restarted from its checkpoint neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,33 +206,42 @@ def stream_bonus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAMED_SOURCES = ["courier_feed", "user_docs", "restaurant_docs", "order_docs", "bonus_outbox", "delivery_feed"]
 
 
+def unified_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                          folders: bool = False) -> DataFrame:
+    """One stream over every source table: each row as (source, JSON of the row).
+
+    The tables' file streams are unioned, so one trigger reads whatever landed in any of
+    them and a micro-batch is a consistent slice across sources with one checkpoint.
+    """
+    unified = None
+    for table in STREAMED_SOURCES:
+        s = landing_stream(spark, landing_dir, table, files_per_batch, folders)
+        tagged = s.select(F.lit(table).alias("source"), F.to_json(F.struct(*s.columns)).alias("row"))
+        unified = tagged if unified is None else unified.unionByName(tagged)
+    return unified
+
+
+def split_sources(df: DataFrame) -> Sources:
+    """The per-table rows of a unified micro-batch (tables absent from it are empty)."""
+    frames = {}
+    for table in LOG_TABLES:
+        rows = df.where(F.col("source") == table).select(F.from_json("row", SOURCE_SCHEMAS[table]).alias("r"))
+        frames[table] = rows.select("r.*")
+    return Sources(**frames)
+
+
 def warehouse_streams(spark: SparkSession, landing_dir: str, wh: Warehouse, root: str,
                       files_per_batch: int | None = None, folders: bool = False) -> Warehouse:
-    """Keep the warehouse current from one stream per source.
+    """Keep the warehouse current from the sources' streams.
 
-    Every micro-batch of any source is applied to the warehouse as one incremental run
-    (stage, recompute affected facts and mart groups, commit). Runs are serialised by a
-    lock, and a run is idempotent, so a micro-batch re-executed after a restart adds nothing.
+    Every micro-batch of the unified source stream is applied to the warehouse as one
+    incremental run (stage, recompute affected facts and mart groups, commit). A run is
+    idempotent, so a micro-batch re-executed after a restart adds nothing.
     """
-    lock = threading.Lock()
-    empty = {n: spark.createDataFrame([], SOURCE_SCHEMAS[n]) for n in LOG_TABLES}
+    def apply(df: DataFrame, batch_id: int) -> None:
+        run_batch(wh, split_sources(df), tables=set(STREAMED_SOURCES))
 
-    def sink_for(table):
-        def apply(df: DataFrame, batch_id: int) -> None:
-            with lock:
-                run_batch(wh, Sources(**{**empty, table: df}), tables={table})
-        return apply
-
-    queries = []
-    for table in STREAMED_SOURCES:
-        q = (landing_stream(spark, landing_dir, table, files_per_batch, folders).writeStream
-             .option("checkpointLocation", f"{root}/checkpoint/{table}")
-             .foreachBatch(sink_for(table)).trigger(availableNow=True).start())
-        queries.append(q)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    _run(unified_source_stream(spark, landing_dir, files_per_batch, folders), apply, f"{root}/checkpoint")
     return wh
 
 
