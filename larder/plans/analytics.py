@@ -15,7 +15,8 @@ from larder.functions.keys import version_key
 from larder.functions.money import rounded_mean, to_money
 from larder.functions.timefmt import minutes_between, month_start, parse_ts, to_second
 from larder.operators.asof import asof_join
-from larder.operators.latest import latest_by_key
+from larder.operators.latest import first_by_key, latest_by_key
+from larder.operators.scd2 import scd2_intervals
 from larder.plans import model as m
 from larder.plans.cdm import ledger_from_sources
 from larder.plans.sql_common import (LEDGER_BASE_CTE, ORDER_STATES_CTE, ORDER_SUM_EXPR,
@@ -227,6 +228,30 @@ def order_restaurant_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
                     "restaurant_name")
 
 
+# Instant of the default menu snapshot: about the middle of the restaurants' history.
+DEFAULT_MENU_INSTANT = "2023-01-01 00:00:00"
+
+
+def restaurant_menu_as_of(spark: SparkSession, base_dir: str, at: str = DEFAULT_MENU_INSTANT) -> DataFrame:
+    """The menu every restaurant offered at instant ``at``: the items of the restaurant
+    version valid then (``active_from <= at < active_to``), with their names and prices.
+
+    Unlike the product dimension, which keeps a dropped product open, this lists only what
+    the valid version's menu holds. Restaurants whose first version is later than ``at``
+    did not exist yet and are absent. The version window and the per-menu de-duplication
+    both partition by restaurant, so the plan shuffles once.
+    """
+    t = F.lit(at).cast("timestamp")
+    versions = scd2_intervals(m.restaurant_versions(load_sources(spark, base_dir).restaurant_docs), ["restaurant_id"])
+    valid = versions.where((F.col("active_from") <= t) & (t < F.col("active_to")))
+    items = valid.select("restaurant_id", "restaurant_name", F.col("active_from").alias("menu_active_from"),
+                         F.posexplode("menu").alias("pos", "item"))
+    listed = items.select("restaurant_id", "restaurant_name", "menu_active_from", "pos",
+                          F.col("item._id").alias("product_id"), F.col("item.name").alias("product_name"),
+                          F.col("item.price").alias("product_price"))
+    return first_by_key(listed, ["restaurant_id", "product_id"], [F.col("pos").asc()]).drop("pos")
+
+
 def assign_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """A stable surrogate id per restaurant version, computed from the version alone."""
     v = m.dm_restaurants(load_sources(spark, base_dir).restaurant_docs)
@@ -423,3 +448,19 @@ pick AS (
 SELECT p.order_key, p.restaurant_id, p.active_from, r.restaurant_name
 FROM pick p JOIN dm_restaurants r ON r.restaurant_id = p.restaurant_id AND r.active_from = p.active_from
 """
+
+RESTAURANT_MENU_AS_OF_SQL = "WITH " + RESTAURANTS_CTE + """,
+valid AS (
+  SELECT restaurant_id, active_from FROM dm_restaurants
+  WHERE active_from <= TIMESTAMP '""" + DEFAULT_MENU_INSTANT + """' AND TIMESTAMP '""" + DEFAULT_MENU_INSTANT + """' < active_to
+),
+items AS (
+  SELECT v.restaurant_id, v.restaurant_name, v.active_from AS menu_active_from, unnest(v.menu) AS item,
+         unnest(generate_series(1, len(v.menu))) AS pos
+  FROM rest_versions v JOIN valid USING (restaurant_id, active_from)
+)
+SELECT restaurant_id, restaurant_name, menu_active_from, item._id AS product_id, item.name AS product_name,
+       item.price AS product_price
+FROM items
+QUALIFY row_number() OVER (PARTITION BY restaurant_id, item._id ORDER BY pos) = 1
+"""

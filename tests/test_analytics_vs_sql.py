@@ -23,6 +23,7 @@ CASES = [
     (a.menu_price_changes, a.MENU_PRICE_CHANGES_SQL),
     (a.order_price_vs_menu, a.ORDER_PRICE_VS_MENU_SQL),
     (a.order_restaurant_as_of, a.ORDER_RESTAURANT_AS_OF_SQL),
+    (a.restaurant_menu_as_of, a.RESTAURANT_MENU_AS_OF_SQL),
 ]
 
 

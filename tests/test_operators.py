@@ -142,3 +142,33 @@ def test_version_keys_are_stable_and_distinct(spark):
     assert len(set(keys)) == 4 and all(keys)
     again = [r[0] for r in df.union(df).select(version_key("rid", "t")).collect()][:4]
     assert again == keys
+
+
+def test_restaurant_menu_as_of_takes_the_valid_version(spark, tmp_path):
+    from larder.plans.analytics import restaurant_menu_as_of
+    from larder.sources.tables import SOURCE_SCHEMAS
+
+    def item(pid, name, price):
+        return (pid, name, Decimal(price))
+
+    rows = [
+        # r1: the 2022 menu is valid at the instant; its repeated item keeps the first listing
+        ("r1", "Old Name", [item("p1", "Soup", "5.00"), item("p2", "Tea", "1.00"), item("p1", "Soup x", "9.00")],
+         "2022-01-01 00:00:00"),
+        ("r1", "Old Name", [item("p1", "Soup", "5.00"), item("p2", "Tea", "1.00"), item("p1", "Soup x", "9.00")],
+         "2022-01-01 00:00:00"),
+        # a later version drops p2 and reprices p1, but is not valid yet
+        ("r1", "New Name", [item("p1", "Soup", "6.00")], "2023-06-01 00:00:00"),
+        # r2 opens after the instant, so it has no menu then
+        ("r2", "Late", [item("p3", "Pie", "4.00")], "2023-02-01 00:00:00"),
+        # r3's newest version starts exactly at the instant and has no menu
+        ("r3", "Empty", [item("p4", "Cake", "3.00")], "2022-05-01 00:00:00"),
+        ("r3", "Empty", None, "2023-01-01 00:00:00"),
+    ]
+    base = str(tmp_path)
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["restaurant_docs"]).write.parquet(f"{base}/restaurant_docs.parquet")
+    got = sorted(tuple(r) for r in restaurant_menu_as_of(spark, base, "2023-01-01 00:00:00").collect())
+    assert got == [
+        ("r1", "Old Name", datetime(2022, 1, 1), "p1", "Soup", Decimal("5.00")),
+        ("r1", "Old Name", datetime(2022, 1, 1), "p2", "Tea", Decimal("1.00")),
+    ]
