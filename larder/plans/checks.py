@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.money import PROCESSING_FEE_RATE
+from larder.functions.money import PROCESSING_FEE_RATE, to_money
 from larder.functions.timefmt import format_ts, open_end, parse_ts
 from larder.operators.latest import latest_by_key
 from larder.plans import model as m
 from larder.plans.cdm import settlement_from_sources
 from larder.plans.warehouse import append_test_log
+from larder.plans.sql_common import LOADED_CTE, PRODUCT_SALES_CTE
 from larder.sources.tables import Sources, load_sources
 
 def _rule(df: DataFrame, source: str, obj: str, item, cond, rule: str) -> DataFrame:
@@ -206,6 +207,46 @@ def reconcile_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_test_log(spark, result)
 
 
+def bonus_settlement_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CLOSED loaded orders whose latest bonus event pays or grants for a product the
+    settlement never saw, with the event's and the settled bonus totals.
+
+    An event line settles only when its (order, product) is a priced line of the order
+    whose product is on the restaurant's menu; the rest drops out of the sales fact, so
+    the restaurant settlement under-reports those bonuses. Bonus amounts are summed per
+    (order, product) as in the fact, then per order; a missing amount counts as zero.
+    Both sides are already partitioned by order, so the per-order sums need no shuffle
+    of their own.
+    """
+    src = load_sources(spark, base_dir)
+    closed = (m.loaded_orders(m.order_states(src.order_docs), src.user_docs, src.restaurant_docs)
+              .where(F.col("final_status") == m.CLOSED))
+    event = (m.bonus_lines(m.latest_bonus_events(src.bonus_outbox))
+             .groupBy(F.col("order_id").alias("order_key"), "product_id")
+             .agg(to_money(F.sum("bonus_payment")).alias("paid"), to_money(F.sum("bonus_grant")).alias("granted")))
+    sold = (m.order_lines(closed, src.restaurant_docs).select("order_key", "product_id").distinct()
+            .withColumn("settled", F.lit(True)))
+    lines = event.join(sold, ["order_key", "product_id"], "left")
+
+    def total(c, settled_only=False):
+        v = F.when(F.col("settled"), F.col(c)) if settled_only else F.col(c)
+        return to_money(F.coalesce(F.sum(v), F.lit(0)))
+
+    per_order = lines.groupBy("order_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("event_products"),
+        F.count("settled").cast("bigint").alias("settled_products"),
+        total("paid").alias("outbox_bonus_payment"), total("paid", True).alias("settled_bonus_payment"),
+        total("granted").alias("outbox_bonus_grant"), total("granted", True).alias("settled_bonus_grant"))
+    gaps = per_order.where(F.col("event_products") > F.col("settled_products"))
+    orders = closed.select("order_key", "restaurant_id", F.to_date("order_ts").alias("settlement_date"))
+    return gaps.join(orders, "order_key").select(
+        "order_key", "restaurant_id", "settlement_date", "event_products", "settled_products",
+        "outbox_bonus_payment", "settled_bonus_payment",
+        to_money(F.col("outbox_bonus_payment") - F.col("settled_bonus_payment")).alias("unsettled_bonus_payment"),
+        "outbox_bonus_grant", "settled_bonus_grant",
+        to_money(F.col("outbox_bonus_grant") - F.col("settled_bonus_grant")).alias("unsettled_bonus_grant"))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 CHECK_ROW_CONSTRAINTS_SQL = """
@@ -267,3 +308,26 @@ UNION ALL
 SELECT 'bonus_ranks', CAST(id AS BIGINT), CAST(min(id) OVER (PARTITION BY name, bonus_percent, min_payment_threshold) AS BIGINT) AS o
 FROM bonus_ranks QUALIFY id > o
 """
+
+BONUS_SETTLEMENT_GAPS_SQL = "WITH " + LOADED_CTE + "," + PRODUCT_SALES_CTE + """,
+lines AS (
+  SELECT b.order_key, b.bonus_payment, b.bonus_grant, s.order_key IS NOT NULL AS settled
+  FROM bonus_sums b LEFT JOIN line_sales s ON s.order_key = b.order_key AND s.product_id = b.product_id
+),
+per_order AS (
+  SELECT order_key, CAST(count(*) AS BIGINT) AS event_products,
+         CAST(count(*) FILTER (WHERE settled) AS BIGINT) AS settled_products,
+         CAST(coalesce(sum(bonus_payment), 0) AS DECIMAL(14,2)) AS outbox_bonus_payment,
+         CAST(coalesce(sum(bonus_payment) FILTER (WHERE settled), 0) AS DECIMAL(14,2)) AS settled_bonus_payment,
+         CAST(coalesce(sum(bonus_grant), 0) AS DECIMAL(14,2)) AS outbox_bonus_grant,
+         CAST(coalesce(sum(bonus_grant) FILTER (WHERE settled), 0) AS DECIMAL(14,2)) AS settled_bonus_grant
+  FROM lines GROUP BY order_key
+)
+SELECT p.order_key, o.restaurant_id, CAST(o.order_ts AS DATE) AS settlement_date, p.event_products, p.settled_products,
+       p.outbox_bonus_payment, p.settled_bonus_payment,
+       CAST(p.outbox_bonus_payment - p.settled_bonus_payment AS DECIMAL(14,2)) AS unsettled_bonus_payment,
+       p.outbox_bonus_grant, p.settled_bonus_grant,
+       CAST(p.outbox_bonus_grant - p.settled_bonus_grant AS DECIMAL(14,2)) AS unsettled_bonus_grant
+FROM per_order p JOIN loaded o ON o.order_key = p.order_key AND o.final_status = 'CLOSED'
+WHERE p.event_products > p.settled_products
+"""

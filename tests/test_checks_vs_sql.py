@@ -12,6 +12,7 @@ CASES = [
     (c.check_unique_keys, c.CHECK_UNIQUE_KEYS_SQL),
     (c.check_foreign_keys, c.CHECK_FOREIGN_KEYS_SQL),
     (c.check_duplicate_content, c.CHECK_DUPLICATE_CONTENT_SQL),
+    (c.bonus_settlement_gaps, c.BONUS_SETTLEMENT_GAPS_SQL),
 ]
 
 
