@@ -206,6 +206,15 @@ def stream_bonus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAMED_SOURCES = ["courier_feed", "user_docs", "restaurant_docs", "order_docs", "bonus_outbox", "delivery_feed"]
 
 
+# Row encoding of the unified stream: timestamps keep all six fractional digits.
+_ROW_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def tag_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows of one source table as (source, JSON of the row), read back by :func:`split_sources`."""
+    return df.select(F.lit(table).alias("source"), F.to_json(F.struct(*df.columns), _ROW_JSON).alias("row"))
+
+
 def unified_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
                           folders: bool = False) -> DataFrame:
     """One stream over every source table: each row as (source, JSON of the row).
@@ -215,8 +224,7 @@ def unified_source_stream(spark: SparkSession, landing_dir: str, files_per_batch
     """
     unified = None
     for table in STREAMED_SOURCES:
-        s = landing_stream(spark, landing_dir, table, files_per_batch, folders)
-        tagged = s.select(F.lit(table).alias("source"), F.to_json(F.struct(*s.columns)).alias("row"))
+        tagged = tag_rows(landing_stream(spark, landing_dir, table, files_per_batch, folders), table)
         unified = tagged if unified is None else unified.unionByName(tagged)
     return unified
 
@@ -225,7 +233,7 @@ def split_sources(df: DataFrame) -> Sources:
     """The per-table rows of a unified micro-batch (tables absent from it are empty)."""
     frames = {}
     for table in LOG_TABLES:
-        rows = df.where(F.col("source") == table).select(F.from_json("row", SOURCE_SCHEMAS[table]).alias("r"))
+        rows = df.where(F.col("source") == table).select(F.from_json("row", SOURCE_SCHEMAS[table], _ROW_JSON).alias("r"))
         frames[table] = rows.select("r.*")
     return Sources(**frames)
 

@@ -54,3 +54,25 @@ def test_restart_from_checkpoint_with_late_files(spark, sf001):
 
 def test_warehouse_streams_equal_batch_ledger(spark, sf001):
     assert_same_rows(sj.stream_warehouse(spark, sf001), sf001, cdm.COURIER_LEDGER_SQL)
+
+
+def test_unified_rows_round_trip_exactly(spark):
+    """Source rows survive the unified stream's JSON encoding, microseconds and cents included."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from larder.sources.tables import SOURCE_SCHEMAS
+
+    deliveries = spark.createDataFrame(
+        [("o1", "2023-01-02 10:00:00", "d1", "c1", "Main St 1", "2023-01-02 10:30:00", 5,
+          Decimal("123.45"), Decimal("0.01"), datetime(2023, 1, 2, 11, 0, 0, 123457)),
+         (None, None, "d2", None, "quote \" and \\ slash", None, None, None, None, datetime(2023, 1, 3))],
+        SOURCE_SCHEMAS["delivery_feed"])
+    restaurants = spark.createDataFrame(
+        [("r1", "Café", [("p1", "Soup", Decimal("5.10"))], "2023-01-01 00:00:00"), ("r2", None, None, None)],
+        SOURCE_SCHEMAS["restaurant_docs"])
+    tagged = sj.tag_rows(deliveries, "delivery_feed").unionByName(sj.tag_rows(restaurants, "restaurant_docs"))
+    back = sj.split_sources(tagged)
+    assert sorted(back.delivery_feed.collect(), key=str) == sorted(deliveries.collect(), key=str)
+    assert sorted(back.restaurant_docs.collect(), key=str) == sorted(restaurants.collect(), key=str)
+    assert back.order_docs.count() == 0
