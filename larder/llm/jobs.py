@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, pieces, quality, simhash
+from larder.llm import language, ngrams, pieces, quality, simhash
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -56,3 +56,9 @@ def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return pieces.decode(encoded, piece_model()).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probabilities of each document under models of the documents outside fold 2 of 7."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return ngrams.score(docs, docs.where("not held_out"))
