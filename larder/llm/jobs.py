@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, ngrams, pieces, quality, simhash
+from larder.llm import chunks, language, mixing, neighbours, ngrams, pages, pieces, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -62,3 +62,32 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log-probabilities of each document under models of the documents outside fold 2 of 7."""
     docs = _table(spark, base, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
     return ngrams.score(docs, docs.where("not held_out"))
+
+
+def mixture_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's probability in a sample that evens out sources, languages and topics."""
+    return mixing.mix(_table(spark, base, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = _table(spark, base, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of each page and its length."""
+    found = pages.extract(_table(spark, base, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Each document without the passages that earlier documents have, and how many bytes went."""
+    return chunks.remove_repeats(_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def long_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that occur earlier, and the digest of the rest."""
+    cut = repeats.remove_earlier_strings(_table(spark, base, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
