@@ -59,7 +59,7 @@ def mix(docs: DataFrame, power: float = 0.7, always: float = 0.1, seed: int = 0)
     margins = ["_source", "_lang", "topic"]
     cells = stored(docs.where("n_tokens > 0").groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")), "cells")
     weights = rake(cells, {m: stored(tempered(cells, m, power), "target") for m in margins}).select(*margins, "tokens", (F.col("weight") / F.col("tokens")).alias("_rate"))
-    whole = weights.agg(F.percentile("_rate", 1 - always, "tokens")).first()[0] or 1.0
+    whole = weights.agg(F.percentile("_rate", F.lit(1 - always), F.col("tokens"))).first()[0] or 1.0
     rates = stored(weights.withColumn("probability", F.least(F.lit(1.0), F.col("_rate") / whole)).drop("_rate", "tokens"), "rates")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     done = docs.join(rates, margins, "left").withColumn("probability", F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0))
