@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
