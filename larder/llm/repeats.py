@@ -69,14 +69,14 @@ def _phrases(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _strings(marked: DataFrame, length: int) -> DataFrame:
-    """Hashes of the strings in the phrases whose triggers are in ``partly``, once per document."""
+    """Hashes of the strings in the phrases that ``partly`` lists, once per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, packed, partly in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
                 parse = Parse(np.array([0, len(data)]), data, length)
-                chosen = np.isin(parse.trigger.view(np.int64), partly.values.to_numpy())
+                chosen = np.isin(parse.phrase_hashes().view(np.int64), partly.values.to_numpy())
                 hashes = np.unique(parse.string_hashes()[np.repeat(chosen, parse.last - parse.first + 1)]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc_id.as_py(), np.int64)), pa.array(hashes)], ["doc_id", "string"])
 
@@ -93,9 +93,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     ``doc_id`` are compared with themselves only, and so are rows that share one with each other.
 
     Phrases stand in for the strings in them. A trigger in one document alone ends the matter; where
-    all phrases of a trigger are equal, their strings are too, and all but the first document's go.
-    Only where equal triggers stand in different phrases, at the ends of shared passages, are single
-    strings compared. All comparisons are of 64-bit hashes, and minima alone are grouped, so a passage
+    phrases are equal, their strings are too, and all but the first document's go. Only where equal
+    triggers stand in different phrases, at the ends of shared passages, are single strings compared,
+    once for each distinct phrase. All comparisons are of 64-bit hashes, and minima alone are grouped, so a passage
     that very many documents share is counted in parallel.
     """
     @F.pandas_udf("binary")
@@ -107,10 +107,12 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     phrases = _phrases(docs.where("doc_id is not null"), length)
     shared = phrases.groupBy("trigger").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), (F.min("phrase") == F.max("phrase")).alias("equal"))
     shared = shared.where("first_id < last_id").drop("last_id")
-    marks = phrases.select("doc_id", "trigger").join(shared, "trigger").where("not equal or doc_id > first_id")
-    marks = stored(marks.groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("equal"), F.col("trigger"))).alias("whole"),
-        F.collect_set(F.when(~F.col("equal"), F.col("trigger"))).alias("partly")), "phrase-marks")
+    met = stored(phrases.join(shared, "trigger").where("not equal or doc_id > first_id").select("doc_id", "phrase", "equal"), "shared-phrases")
+    owner = met.where("not equal").groupBy("phrase").agg(F.min("doc_id").alias("owner"))
+    again = F.col("equal") | (F.col("doc_id") > F.col("owner"))
+    marks = stored(met.join(owner, "phrase", "left").groupBy("doc_id").agg(
+        F.collect_set(F.when(again, F.col("phrase"))).alias("whole"),
+        F.collect_set(F.when(~again, F.col("phrase"))).alias("partly")), "phrase-marks")
     strings = stored(_strings(packed.join(marks.where("size(partly) > 0").select("doc_id", "partly"), "doc_id"), length), "strings")
     earlier = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     single = strings.join(earlier, "string").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("string").alias("single"))
@@ -118,14 +120,14 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(packed: pd.Series, whole: pd.Series, single: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, triggers, hashes in zip(packed, whole, single):
+        for text, phrases, hashes in zip(packed, whole, single):
             data = np.frombuffer(zstandard.decompress(text), np.uint8)
             parse = Parse(np.array([0, len(data)]), data, length)
             own = parse.string_hashes().view(np.int64)
             again = np.ones(len(own), bool)
             again[np.unique(own, return_index=True)[1]] = False
-            if triggers is not None:
-                again |= np.repeat(np.isin(parse.trigger.view(np.int64), triggers), parse.last - parse.first + 1)
+            if phrases is not None and len(own):
+                again |= np.repeat(np.isin(parse.phrase_hashes().view(np.int64), phrases), parse.last - parse.first + 1)
             if hashes is not None:
                 again |= np.isin(own, hashes)
             change = np.zeros(len(data) + 1, np.int64)
