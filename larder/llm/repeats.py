@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import SpanHash, stored, utf8_blocks
 
 #: Bytes of a trigger. Two equal strings have the same triggers, as these depend on content alone.
-_TRIGGER = 24
+_TRIGGER = 40
 
 
 class Parse:
