@@ -8,11 +8,14 @@ row count, a table with one row per partition.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import checkpoint_root
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -43,12 +46,17 @@ def with_global_position(df: DataFrame, order_by: Sequence[str], position: str =
 
     The rows are range-partitioned on the order and sorted within partitions in parallel;
     ``monotonically_increasing_id`` then numbers rows inside each partition, and the
-    offset of a partition is the sum of the counts of the partitions before it.
+    offset of a partition is the sum of the counts of the partitions before it. The numbered
+    rows are written once under ``spark.checkpoint.dir``: range bounds come from a sample, so
+    counts and numbers agree only if both are taken from the same written rows.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__mid", F.monotonically_increasing_id()))
+    path = f"{checkpoint_root(df.sparkSession)}/larder/positions/{uuid.uuid4().hex}"
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(path)
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).select("__pid", "__off")

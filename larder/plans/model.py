@@ -167,7 +167,7 @@ def delivery_records(delivery_feed: DataFrame) -> DataFrame:
     """Delivery feed records with ``delivery_ts`` parsed and a validity flag."""
     return (delivery_feed
             .withColumn("delivery_ts_parsed", parse_ts("delivery_ts"))
-            .withColumn("is_valid", F.col("rate").between(1, 5) & F.col("delivery_ts_parsed").isNotNull()))
+            .withColumn("is_valid", F.coalesce(F.col("rate").between(1, 5), F.lit(False)) & F.col("delivery_ts_parsed").isNotNull()))
 
 
 def order_deliveries(delivery_feed: DataFrame, courier_feed: DataFrame) -> DataFrame:

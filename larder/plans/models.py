@@ -156,9 +156,9 @@ def duration_pipeline() -> Pipeline:
 def delivery_duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast minutes from order to doorstep per restaurant and hour of day, for promised
     delivery times: the model's expected minutes, and the 90th percentile of the history
-    as a promise that is kept nine times in ten."""
-    f = delivery_features(load_sources(spark, base_dir))
-    train, _ = _split(f, "order_time")
+    as a promise that is kept nine times in ten. It learns from the whole history, so every
+    restaurant and hour that has a delivery gets a forecast."""
+    train = delivery_features(load_sources(spark, base_dir))
     grid = train.groupBy("restaurant_id", "hour").agg(
         F.count(F.lit(1)).alias("history"),
         F.percentile_approx("minutes", 0.9, 10_000).alias("promise_minutes"))

@@ -138,7 +138,7 @@ def order_json_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- cursor scans
 
-DEFAULT_DOCUMENT_CURSOR = "2023-01-01 00:00:00"
+DEFAULT_DOCUMENT_CURSOR = "2022-01-01 00:00:00"
 
 
 def scan_outbox_since_id(spark: SparkSession, base_dir: str, cursor: int = -1) -> DataFrame:
@@ -155,10 +155,12 @@ def documents_since(order_docs: DataFrame, cursor: str) -> DataFrame:
     """Order versions updated strictly after ``cursor``.
 
     The text comparison on the stored column is pushed to the Parquet scan and prunes row
-    groups; it is implied by the exact comparison of parsed timestamps that follows.
+    groups; it compares whole seconds in the stored form, whatever form the cursor has, and
+    is implied by the exact comparison of parsed timestamps that follows.
     """
     t = F.lit(cursor).cast("timestamp_ntz")
-    return (order_docs.where(F.col("update_ts") > F.lit(cursor))
+    second = datetime.fromisoformat(cursor).strftime("%Y-%m-%d %H:%M:%S")
+    return (order_docs.where(F.col("update_ts") >= F.lit(second))
             .withColumn("ts", parse_ts("update_ts")).where(F.col("ts") > t)
             .select("_id", F.col("ts").alias("update_ts"), "final_status"))
 
@@ -195,33 +197,33 @@ def couriers_api_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def deliveries_in_window(delivery_feed: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Deliveries with ``start <= delivery_ts < end``, one per delivery id (latest pull).
 
-    Half-open windows partition the deliveries, so adjacent slices never lose or repeat one.
+    The latest pull is chosen first, and its time alone decides. Half-open windows then
+    partition the deliveries: adjacent slices never lose or repeat one.
     """
     ts = parse_ts("delivery_ts")
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    rows = delivery_feed.withColumn("delivery_ts", ts).where((F.col("delivery_ts") >= lo) & (F.col("delivery_ts") < hi))
-    latest = latest_by_key(rows, ["delivery_id"], ["pulled_at"])
-    return latest.select("delivery_id", "order_id", "order_ts", "courier_id", "address", "delivery_ts", "rate",
+    latest = latest_by_key(delivery_feed, ["delivery_id"], ["pulled_at"]).withColumn("delivery_ts", ts)
+    return latest.where((F.col("delivery_ts") >= lo) & (F.col("delivery_ts") < hi)).select("delivery_id", "order_id", "order_ts", "courier_id", "address", "delivery_ts", "rate",
                          "sum", "tip_sum")
 
 
 def deliveries_time_window(spark: SparkSession, base_dir: str, start: datetime | None = None,
                            end: datetime | None = None) -> DataFrame:
-    """Deliveries in ``[start, end)``; by default the 7 days up to and including the latest."""
+    """Deliveries in ``[start, end)``; by default the 7 days before the latest delivery time."""
     feed = load_sources(spark, base_dir).delivery_feed
     if start is None or end is None:
         latest = feed.select(F.max(parse_ts("delivery_ts")).alias("t")).first()["t"]
         if latest is None:
             return deliveries_in_window(feed, datetime(1970, 1, 1), datetime(1970, 1, 1))
-        end = end or latest + timedelta(microseconds=1)
+        end = end or latest
         start = start or latest - timedelta(days=7)
     return deliveries_in_window(feed, start, end)
 
 
 # --------------------------------------------------------------------------- cursors
 
-DEFAULT_CURSORS = {"outbox": "-1", "orders": "2023-01-01 00:00:00", "deliveries": "2023-01-01 00:00:00"}
+DEFAULT_CURSORS = {"outbox": "-1", "orders": "2022-01-01 00:00:00", "deliveries": "2022-01-01 00:00:00"}
 
 
 def high_water_marks(bonus_outbox: DataFrame, order_docs: DataFrame, delivery_feed: DataFrame,
@@ -312,19 +314,19 @@ DELIVERIES_TIME_WINDOW_SQL = """
 WITH f AS (SELECT *, TRY_CAST(delivery_ts AS TIMESTAMP) AS dts FROM delivery_feed),
 b AS (SELECT max(dts) AS latest FROM f)
 SELECT delivery_id, order_id, order_ts, courier_id, address, dts AS delivery_ts, rate, sum, tip_sum
-FROM f, b WHERE dts >= latest - INTERVAL 7 DAY AND dts <= latest
-QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY pulled_at DESC) = 1
+FROM (FROM f QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY pulled_at DESC) = 1), b
+WHERE dts >= latest - INTERVAL 7 DAY AND dts < latest
 """
 JOB_HIGH_WATER_MARKS_SQL = """
 SELECT 'outbox' AS job_name, coalesce(CAST(max(id) AS VARCHAR), '-1') AS new_cursor, count(*) AS batch_rows
 FROM bonus_outbox WHERE id > -1
 UNION ALL
-SELECT 'orders', coalesce(strftime(max(CAST(update_ts AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S'), '2023-01-01 00:00:00'), count(*)
-FROM order_docs WHERE CAST(update_ts AS TIMESTAMP) > TIMESTAMP '2023-01-01 00:00:00'
+SELECT 'orders', coalesce(strftime(max(CAST(update_ts AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S'), '2022-01-01 00:00:00'), count(*)
+FROM order_docs WHERE CAST(update_ts AS TIMESTAMP) > TIMESTAMP '2022-01-01 00:00:00'
 UNION ALL
-SELECT 'deliveries', coalesce(strftime(max(TRY_CAST(delivery_ts AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S'), '2023-01-01 00:00:00'),
+SELECT 'deliveries', coalesce(strftime(max(TRY_CAST(delivery_ts AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S'), '2022-01-01 00:00:00'),
        count(*)
-FROM delivery_feed WHERE TRY_CAST(delivery_ts AS TIMESTAMP) > TIMESTAMP '2023-01-01 00:00:00'
+FROM delivery_feed WHERE TRY_CAST(delivery_ts AS TIMESTAMP) > TIMESTAMP '2022-01-01 00:00:00'
 """
 VALIDATE_DELIVERY_RECORDS_SQL = r"""
 SELECT delivery_id, pulled_at, len(r) = 0 AS valid, r AS reasons FROM (

@@ -9,19 +9,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings for the warehouse jobs.
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings for the warehouse jobs; without ``shuffle_partitions`` the cluster's own number holds.
 
     * UTC session time zone: source timestamps carry no zone and are handled as
       ``timestamp_ntz``; UTC keeps any zoned intermediate from shifting them.
     * ANSI mode: money arithmetic must fail on overflow instead of turning to null.
     * AQE with skew-join splitting: one restaurant or courier may hold a large share of
       all rows, and dimension sides are only broadcast when AQE measures them small.
+    * RocksDB state store: streams that keep a state for every key need not hold it in the heap.
     """
-    return {
+    partitions = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    return partitions | {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -12,7 +12,9 @@ Options:
 * ``url`` (required), ``page_size`` (default 50), ``partitions`` (default 4),
 * ``sort_field`` (default ``_id``), ``params``: JSON object of extra query parameters,
 * ``headers``: JSON object of request headers (API keys and the like),
-* ``from`` / ``to``: ``YYYY-MM-DD HH:MM:SS`` bounds of a time-range endpoint,
+* ``from`` / ``to``: ``YYYY-MM-DD HH:MM:SS`` bounds of a time-range endpoint; without ``to`` the
+  range is open and its pages are shared out among the partitions,
+* ``attempts`` (default 5): tries per request; the pause after a failure doubles from one second,
 * ``fetcher``: ``module:function`` taking ``(url, params, headers)`` and returning a list of
   dicts; the default performs an HTTP GET and decodes a JSON list.
 
@@ -23,12 +25,14 @@ from __future__ import annotations
 
 import importlib
 import json
+import time
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, StructType
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -37,7 +41,29 @@ def http_get_json(url: str, params: dict, headers: dict) -> list[dict]:
     """GET ``url`` with ``params`` as the query string and decode a JSON list."""
     query = urlencode({k: v for k, v in params.items() if v is not None})
     with urlopen(Request(f"{url}?{query}", headers=headers), timeout=60) as resp:
-        return json.loads(resp.read().decode("utf-8"))
+        return json.loads(resp.read().decode("utf-8"), parse_float=Decimal)
+
+
+def with_retries(fetch, attempts: int, pause: float = 1.0):
+    """``fetch`` that is tried again after network errors, with a pause that doubles each time."""
+    def call(*args):
+        for attempt in range(attempts):
+            try:
+                return fetch(*args)
+            except OSError:
+                if attempt == attempts - 1:
+                    raise
+                time.sleep(pause * 2 ** attempt)
+    return call
+
+
+def convert(value, kind: DataType):
+    """A decoded JSON value as the column type needs it; numbers become exact decimals or floats."""
+    if value is None:
+        return None
+    if isinstance(kind, DecimalType):
+        return Decimal(str(value)).quantize(Decimal(1).scaleb(-kind.scale), ROUND_HALF_UP)
+    return float(value) if isinstance(kind, FractionalType) else value
 
 
 def _load_fetcher(spec: str | None):
@@ -83,21 +109,19 @@ class PagedApiReader(DataSourceReader):
         return [PagedApiPartition(i, self.n, None) for i in range(self.n)]
 
     def read(self, partition: PagedApiPartition):
-        fetch = _load_fetcher(self.options.get("fetcher"))
+        fetch = with_retries(_load_fetcher(self.options.get("fetcher")), int(self.options.get("attempts", 5)))
         headers = json.loads(self.options.get("headers", "{}"))
         extra = json.loads(self.options.get("params", "{}"))
-        names = self.schema.fieldNames()
         page = partition.index
         while True:
             params = dict(extra, sort_field=self.options.get("sort_field", "_id"), sort_direction="asc",
                           limit=self.page_size, offset=page * self.page_size)
-            if partition.window:
-                params["from"], params["to"] = partition.window
+            params.update(zip(("from", "to"), partition.window or (self.options.get("from"), self.options.get("to"))))
             records = fetch(self.options["url"], params, headers)
             if not records:
                 return
             for r in records:
-                yield tuple(r.get(f) for f in names)
+                yield tuple(convert(r.get(f.name), f.dataType) for f in self.schema.fields)
             page += partition.stride
 
 

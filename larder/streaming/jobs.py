@@ -69,8 +69,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_
                    folders: bool = False) -> DataFrame:
     """Stream one source table's files from ``landing_dir`` in arrival order.
 
-    By default the landing folder holds one ``<table>.parquet`` file per table (as the
-    sources are exported); with ``folders`` each table lands as part files in its own
+    By default the landing folder holds ``<table>.parquet`` for each table (as the sources
+    are exported), a single file or a folder of part files; with ``folders`` each table lands as part files in its own
     ``<table>`` subfolder, one or more files per delivery.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
@@ -78,7 +78,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders:
         return reader.parquet(f"{landing_dir.rstrip('/')}/{table}")
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(landing_dir)
+    # a glob path, as a stream can't be opened on a single file by its name
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{{{table}.parquet}}")
 
 
 def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "append") -> StreamingQuery:

@@ -1,5 +1,7 @@
 """The paged REST reader loses and repeats nothing, by pages or by time slices."""
 
+from decimal import Decimal
+
 from larder.sources.rest import PagedApiDataSource, time_slices
 from tests import fake_api
 
@@ -30,3 +32,19 @@ def test_time_window_reads_each_record_once(spark):
     got = [r["delivery_id"] for r in df.collect()]
     want = [r["delivery_id"] for r in fake_api.DELIVERIES if r["delivery_ts"] < "2023-01-02 00:00:00"]
     assert sorted(got) == sorted(want) and len(got) == len(set(got))
+
+
+def test_open_time_range(spark):
+    spark.dataSource.register(PagedApiDataSource)
+    df = (spark.read.format("paged_api").schema("delivery_id string, delivery_ts string")
+          .option("url", "http://api.invalid/deliveries").option("partitions", 3)
+          .option("from", "2023-01-01 10:00:00").option("fetcher", "tests.fake_api:deliveries").load())
+    want = [r["delivery_id"] for r in fake_api.DELIVERIES if r["delivery_ts"] >= "2023-01-01 10:00:00"]
+    assert sorted(r["delivery_id"] for r in df.collect()) == sorted(want)
+
+
+def test_exact_amounts_after_failed_requests(spark):
+    spark.dataSource.register(PagedApiDataSource)
+    df = (spark.read.format("paged_api").schema("id string, sum decimal(14,2)").option("partitions", 1)
+          .option("url", "http://api.invalid/sums").option("fetcher", "tests.fake_api:unsteady").load())
+    assert {r["id"]: r["sum"] for r in df.collect()} == {"a": Decimal("12.35"), "b": Decimal("7.00"), "c": None}

@@ -16,6 +16,12 @@ def test_dedup_deliveries(spark, odd):
     assert_same_rows(sj.stream_dedup_deliveries(spark, odd), odd, sj.STREAM_DEDUP_DELIVERIES_SQL)
 
 
+def test_tables_stored_as_folders(spark, odd, tmp_path):
+    """A table of several part files streams like the same table in one file."""
+    spark.read.parquet(f"{odd}/delivery_feed.parquet").repartition(3).write.parquet(str(tmp_path / "delivery_feed.parquet"))
+    assert_same_rows(sj.stream_dedup_deliveries(spark, str(tmp_path)), odd, sj.STREAM_DEDUP_DELIVERIES_SQL)
+
+
 def test_latest_order_state(spark, odd):
     assert_same_rows(sj.stream_latest_order_state(spark, odd), odd, sj.STREAM_LATEST_ORDER_STATE_SQL)
 
