@@ -7,11 +7,12 @@ data to the driver. The warehouse load runs them before writing the marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import PROCESSING_FEE_RATE, to_money
-from larder.functions.timefmt import format_ts, open_end, parse_ts
+from larder.functions.payloads import is_malformed, parse_payload
+from larder.functions.timefmt import format_ts, parse_ts
 from larder.operators.latest import latest_by_key
 from larder.plans import model as m
 from larder.plans.cdm import settlement_from_sources
@@ -153,25 +154,45 @@ def check_duplicate_content(spark: SparkSession, base_dir: str) -> DataFrame:
 def settlement_expected(src: Sources) -> DataFrame:
     """The daily settlement computed a second way, for reconciliation.
 
-    Instead of rolling sales up per order and then per day, it aggregates sales lines
-    straight to restaurant-days with a distinct order count, and resolves each order's
-    restaurant version with a window over the candidate versions.
+    It shares no step of the model: order states and bonus events are picked by ``max_by``, order
+    lines and bonus lines are stacked and summed together instead of joined, and restaurant
+    versions come from the documents by a range condition.
     """
-    loaded = m.loaded_orders(m.order_states(src.order_docs), src.user_docs, src.restaurant_docs)
-    sales = m.fct_product_sales(loaded, src.restaurant_docs, src.bonus_outbox)
-    versions = m.dm_restaurants(src.restaurant_docs).select(
-        F.col("restaurant_id").alias("rid"), "restaurant_name", F.col("active_from").alias("vfrom"),
-        F.col("active_to").alias("vto"))
-    cand = loaded.join(versions, loaded["restaurant_id"] == versions["rid"], "inner")
-    contains = (F.col("vfrom") <= F.col("update_ts")) & (F.col("update_ts") < F.col("vto"))
-    is_open = F.col("vto") == open_end()
-    ranked = latest_by_key(cand.withColumn("__score", F.when(contains, 2).when(is_open, 1).otherwise(0)),
-                           ["order_key"], ["__score"]).where(F.col("__score") > 0)
-    lines = sales.join(ranked.select("order_key", "restaurant_id", "order_ts", "restaurant_name", "vfrom"), "order_key")
-    g = lines.groupBy("restaurant_id", F.to_date("order_ts").alias("settlement_date")).agg(
-        F.count_distinct("order_key").alias("orders_count"), F.sum("total_sum").alias("t"),
-        F.sum("bonus_payment").alias("p"), F.sum("bonus_grant").alias("g"),
-        F.max_by("restaurant_name", "vfrom").alias("restaurant_name"))
+    state = F.max_by(F.struct("final_status", "date", "order_items", F.col("user.id").alias("user_id"),
+                              F.col("restaurant.id").alias("restaurant_id")), parse_ts("update_ts"))
+    orders = (src.order_docs.groupBy(F.col("_id").alias("order_key"))
+              .agg(state.alias("s"), F.max(parse_ts("update_ts")).alias("changed")).select("order_key", "changed", "s.*")
+              .where("final_status = 'CLOSED'")
+              .join(src.user_docs.select(F.col("_id").alias("user_id")), "user_id", "left_semi"))
+    menus = src.restaurant_docs.select(F.col("_id").alias("restaurant_id"), F.explode("menu._id").alias("product_id"))
+    sold = (orders.select("order_key", "restaurant_id", F.explode("order_items").alias("i"))
+            .where("i.price is not null and i.quantity is not null")
+            .select("order_key", "restaurant_id", F.col("i.id").alias("product_id"), (F.col("i.quantity") * F.col("i.price")).alias("value"))
+            .join(menus, ["restaurant_id", "product_id"], "left_semi"))
+    events = (src.bonus_outbox.where("event_type = 'bonus_transaction'")
+              .select("id", "event_ts", parse_payload("event_value", "bonus_transaction").alias("p"))
+              .where(~is_malformed(F.col("p")) & F.col("p.order_id").isNotNull())
+              .groupBy(F.col("p.order_id").alias("order_key"))
+              .agg(F.max_by("p.product_payments", F.struct("event_ts", "id")).alias("lines")))
+    bonus = events.select("order_key", F.explode("lines").alias("l")).select(
+        "order_key", "l.product_id", "l.bonus_payment", "l.bonus_grant", F.lit(True).alias("in_event"))
+    both = (sold.select("order_key", "product_id", "value", F.lit(True).alias("in_order"))
+            .unionByName(bonus, allowMissingColumns=True).groupBy("order_key", "product_id")
+            .agg(F.sum("value").alias("value"), F.sum("bonus_payment").alias("paid"), F.sum("bonus_grant").alias("granted"),
+                 F.max("in_order").alias("in_order"), F.max("in_event").alias("in_event"))
+            .where("in_order and in_event").groupBy("order_key")
+            .agg(F.sum("value").alias("value"), F.sum("paid").alias("paid"), F.sum("granted").alias("granted")))
+    history = Window.partitionBy("rid")
+    versions = (src.restaurant_docs.select(F.col("_id").alias("rid"), F.col("name").alias("restaurant_name"), parse_ts("update_ts").alias("since"))
+                .dropDuplicates(["rid", "since"])
+                .withColumns({"until": F.lead("since").over(history.orderBy("since")), "earliest": F.min("since").over(history)}))
+    valid = F.when(F.col("changed") < F.col("earliest"), F.col("until").isNull()).otherwise(
+        (F.col("since") <= F.col("changed")) & (F.col("until").isNull() | (F.col("changed") < F.col("until"))))
+    dated = orders.select("order_key", "restaurant_id", "changed", F.to_date(parse_ts("date")).alias("settlement_date"))
+    g = (both.join(dated, "order_key").join(versions, (F.col("restaurant_id") == F.col("rid")) & valid)
+         .groupBy("restaurant_id", "settlement_date")
+         .agg(F.count(F.lit(1)).alias("orders_count"), F.sum("value").alias("t"), F.sum("paid").alias("p"),
+              F.sum("granted").alias("g"), F.max_by("restaurant_name", "since").alias("restaurant_name")))
     return g.select("restaurant_id", "restaurant_name", "settlement_date",
                     F.col("orders_count").cast("bigint").alias("orders_count"),
                     F.col("t").cast("decimal(14,2)").alias("orders_total_sum"),
