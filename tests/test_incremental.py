@@ -1,11 +1,15 @@
 """Incremental runs, refreshes, held rows and the full load equal a full build."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import cdm, checks
 from larder.plans import incremental as inc
-from larder.plans.warehouse import RunStopped, Warehouse, run_batch, source_slice
-from larder.sources.tables import load_sources
+from larder.plans import model
+from larder.plans.warehouse import NATURAL_KEYS, RunStopped, Warehouse, run_batch, source_slice
+from larder.sources.tables import Sources, load_sources
 from tests.compare import assert_same_rows
 
 
@@ -32,7 +36,7 @@ def test_full_load_counts(spark, sf001):
 def test_stopped_run_leaves_previous_state(spark, sf001):
     src = load_sources(spark, sf001)
     wh = Warehouse(spark, "stopped-run-test")
-    cut = __import__("datetime").datetime(2022, 6, 1)
+    cut = datetime.datetime(2022, 6, 1)
     first = run_batch(wh, source_slice(src, None, cut, first=True))
     with pytest.raises(RunStopped):
         run_batch(wh, source_slice(src, cut, None, first=False), stop_before_commit=True)
@@ -48,7 +52,7 @@ def test_reconcile_settlement_passes(spark, odd):
 def test_compaction_keeps_rows_and_results(spark, sf001):
     src = load_sources(spark, sf001)
     wh = Warehouse(spark, "compaction-test")
-    cuts = [__import__("datetime").datetime(2022, m, 1) for m in (3, 6, 9)]
+    cuts = [datetime.datetime(2022, m, 1) for m in (3, 6, 9)]
     start = None
     for i, end in enumerate([*cuts, None]):
         state = run_batch(wh, source_slice(src, start, end, first=(i == 0)), max_log_folders=2)
@@ -56,3 +60,45 @@ def test_compaction_keeps_rows_and_results(spark, sf001):
     assert all(len(state.paths[n]) <= 3 for n in ("order_docs", "delivery_feed", "courier_feed"))
     assert state.tables["order_docs"].count() == src.order_docs.dropDuplicates(["_id", "update_ts"]).count()
     assert_same_rows(state.tables["dm_courier_ledger"], sf001, cdm.COURIER_LEDGER_SQL)
+
+
+@pytest.mark.parametrize("step", ["order_states", "latest_bonus_events"])
+def test_reconcile_settlement_notices_a_wrong_model(spark, sf001, monkeypatch, step):
+    right = getattr(model, step)
+    monkeypatch.setattr(model, step, lambda df: right(df.where(F.xxhash64(df.columns[0]) % 5 != 0)))
+    assert not checks.reconcile_settlement(spark, sf001).first()["test_result"]
+
+
+def test_unchanged_pulls_and_documents_affect_no_order(spark, sf001):
+    src = load_sources(spark, sf001)
+    wh = Warehouse(spark, "unchanged-pull-test")
+    before = run_batch(wh, src)
+    later = F.lit(datetime.datetime(2030, 1, 1))
+    names = before.tables["dm_courier_ledger"].select(F.col("courier_id").alias("_id"), F.col("courier_name").alias("name")).distinct()
+    nothing = source_slice(src, datetime.datetime(2030, 1, 1), None, first=False)
+    again = Sources(**{n: getattr(nothing, n) for n in NATURAL_KEYS} | {
+        "bonus_ranks": src.bonus_ranks.withColumn("name", F.lit("renamed")),
+        "courier_feed": names.withColumn("pulled_at", later.cast("timestamp")).select(*src.courier_feed.columns),
+        "user_docs": src.user_docs.dropDuplicates(["_id"]).withColumn("update_ts", F.lit("2030-01-01 00:00:00"))})
+    after = run_batch(wh, again)
+    for name in ("fct_order_delivery", "settlement_orders", "dm_courier_ledger", "dm_settlement_report"):
+        assert sorted(after.paths[name]) == sorted(before.paths[name])  # no month was written again
+    ranks = after.tables["bonus_ranks"].collect()
+    assert len(ranks) == src.bonus_ranks.select("id").distinct().count() and {r["name"] for r in ranks} == {"renamed"}
+
+
+def test_overlapping_runs_keep_both_batches(spark, sf001, monkeypatch):
+    src = load_sources(spark, sf001)
+    cut = datetime.datetime(2022, 6, 1)
+    slow, quick = Warehouse(spark, "overlap-test"), Warehouse(spark, "overlap-test")
+    commit = slow.record_commit
+
+    def overtaken(*args):
+        monkeypatch.setattr(slow, "record_commit", commit)
+        run_batch(quick, source_slice(src, cut, None, first=False))
+        return commit(*args)
+
+    monkeypatch.setattr(slow, "record_commit", overtaken)
+    state = run_batch(slow, source_slice(src, None, cut, first=True))
+    assert state.version == 2
+    assert_same_rows(state.tables["dm_courier_ledger"], sf001, cdm.COURIER_LEDGER_SQL)
