@@ -1,163 +1,216 @@
-"""Language-model scores from a weighted backoff automaton over words and their spelling.
+"""Language-model scores from weighted backoff arcs over words and their spelling.
 
-The state after a token is the last leading word of the text. A state has arcs for the words that
-often follow it; its failure arc goes to the state without history, which has an arc for each
-word seen in training. Any other word fails once more, and is spelled by n-grams of bytes, learned
-from rare words, with failure arcs of their own.
+The state after a token is that token; a text starts in the state that its end leads to. A state has
+arcs for the words that often follow it; its failure arc goes to the state without history, which has
+an arc for each word seen in training. Any other word fails once more, and is spelled by n-grams of
+bytes, learned from rare words, with failure arcs of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import HashTable, SpanHash, lower_ascii, stored, utf8_blocks, word_spans
 
-#: Bytes in the longest n-gram; packed into 64 bits, so at most 8.
+#: Bytes in the longest n-gram; packed into the lower 56 bits of a key, so at most 7.
 ORDER = 6
-#: An n-gram becomes a state if at least one in so many training positions ends with it, so each
-#: order has at most this many states however large the corpus is. The same holds for known words.
-RESOLUTION = 1 << 20
-#: A word is a leading word if at least one in so many tokens is that word.
-LEADING = 1 << 14
-#: Times that a word or pair must occur to count as frequent.
+#: Times that a pair must occur to have an arc. Spelling is learned from words that occur less often.
 KNOWN_AFTER = 3
+#: Most words, and most pairs, whose arcs go to every task; the texts' other ones are joined with the stored arcs.
+CACHED = 1 << 18
+#: The filter of the other pairs has 64 times two to this power bits.
+_FILTER_BITS = 19
+#: Tokens or symbols counted at a time.
+_COUNTED = 1 << 21
 _SPACE, _END = 32, 10
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64)
+#: Marks the key of a history among those of n-grams.
+_HISTORY = 1 << 56
 
 
 class _Tokens:
-    """Tokens of a block and the symbols that spell them.
-
-    Tokens are the words in lower case, spelled with a space after them, and one end per text,
-    which is a symbol of its own.
-    """
+    """Tokens of a block: the words in lower case, and one end per text."""
 
     def __init__(self, offsets: np.ndarray, data: np.ndarray):
-        data = np.maximum(lower_ascii(data), 1)  # 0 stands for no history
-        start, end, text = word_spans(data, offsets)
+        self._data = np.maximum(lower_ascii(data), 1)  # 0 stands for no history
+        start, end, text = word_spans(self._data, offsets)
         ends = np.arange(len(offsets) - 1)
         order = np.argsort(np.concatenate([text, ends]), kind="stable")
         #: Hash of each token, 0 for an end, and the text that it is in
-        self.keys = np.concatenate([SpanHash(data)(start, end), np.zeros(len(ends), np.uint64)])[order]
+        self.keys = np.concatenate([SpanHash(self._data)(start, end), np.zeros(len(ends), np.uint64)])[order]
         self.text = np.concatenate([text, ends])[order]
-        start, size = np.concatenate([start, 0 * ends])[order], np.concatenate([end - start, 0 * ends])[order] + 1
-        #: First symbol of each token
-        self.first = np.cumsum(size) - size
-        symbols = np.append(data, np.uint8(0))[np.arange(size.sum()) - np.repeat(self.first - start, size)]
-        symbols[self.first + size - 1] = np.where(self.keys == 0, _END, _SPACE)
-        #: Each symbol as the last byte of an n-gram with its history, back to the space before its token
-        self.grams = symbols.astype(np.uint64)
-        before = np.append(np.uint8(_SPACE), np.where(symbols == _END, _SPACE, symbols))
-        for back in range(1, ORDER):
-            self.grams[back - 1:] |= before[:len(before) - back].astype(np.uint64) << np.uint64(8 * back)
-        for at in range(ORDER - 2):
-            near = self.first[size > at] + at
-            self.grams[near] &= _MASKS[at + 2]
-
-
-def _count(docs: DataFrame, keys: Callable[[_Tokens], np.ndarray]) -> DataFrame:
-    """``(key, n)``: how often each of the 64-bit ``keys`` of a block's tokens occurs in ``docs``."""
+        self._start, self._size = np.concatenate([start, 0 * ends])[order], np.concatenate([end - start, 0 * ends])[order]
+
+    def states(self) -> np.ndarray:
+        """The token before each one; before the first of a text, an end."""
+        return np.append(np.uint64(0), self.keys[:-1])
+
+    def words(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen tokens as strings, an end as an empty one."""
+        start, size = self._start[chosen], self._size[chosen]
+        offsets = np.append(0, np.cumsum(size))
+        data = self._data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+        return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+
+
+def _pair(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (state << np.uint64(1) | state >> np.uint64(63)) ^ word
+
+
+def _long(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``(key, word, n)``: how often each token occurs in ``docs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, words = np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.string())
+        for batch in batches:
+            for _, offsets, data in utf8_blocks(batch.column(0)):
+                tokens = _Tokens(offsets, data)
+                found, at, times = np.unique(tokens.keys, return_index=True, return_counts=True)
+                words = pa.concat_arrays([words, tokens.words(at)])
+                keys, at, where = np.unique(np.concatenate([keys, found]), return_index=True, return_inverse=True)
+                n, words = np.bincount(where, np.concatenate([n, times]), len(keys)).astype(np.int64), words.take(pa.array(at))
+                if len(keys) > 1 << 19 or words.nbytes > 1 << 26:
+                    yield pa.RecordBatch.from_arrays([_long(keys), words, pa.array(n)], ["key", "word", "n"])
+                    keys, n, words = keys[:0], n[:0], words[:0]
+        yield pa.RecordBatch.from_arrays([_long(keys), words, pa.array(n)], ["key", "word", "n"])
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "key long, word string, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
+
+
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """``(pair, state, n)``: how often each token follows each state in ``docs``."""
+
+    def counted(states: list[np.ndarray], words: list[np.ndarray]) -> pa.RecordBatch:
+        state = np.concatenate([np.zeros(0, np.uint64), *states])
+        pair, at, n = np.unique(_pair(state, np.concatenate([state[:0], *words])), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([_long(pair), _long(state[at]), pa.array(n)], ["pair", "state", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        states, words = [], []
         for batch in batches:
             for _, offsets, data in utf8_blocks(batch.column(0)):
-                found, times = np.unique(keys(_Tokens(offsets, data)), return_counts=True)
-                held, where = np.unique(np.concatenate([held, found]), return_inverse=True)
-                n = np.bincount(where, np.concatenate([n, times]), len(held)).astype(np.int64)
-                if len(held) > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(n)], ["key", "n"])
-                    held, n = held[:0], n[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-class WordArcs:
-    """Arcs of frequent words, with and without the last leading word as history."""
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray, tokens: int, distinct: int):
-        order = np.argsort(-n, kind="stable")  # leading words come first
-        keys, n = keys[order], n[order].astype(float)
-        self.table, self._leading = HashTable(keys), int((n >= tokens / LEADING).sum())
-        self.counted = np.append(np.log10(n + 1), 0)
-        self._log = np.append(np.log10(n / (tokens + distinct)), 0)
-        #: Weight of the failure arc of the state without history
-        self.rest = np.log10(distinct / (tokens + distinct)) if tokens else 0.0
-
-    def pairs(self, word: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Each token's state and word in one number; all but leading words share one number."""
-        word, at = word.astype(np.int64), np.arange(len(word))
-        leads = (word >= 0) & (word < self._leading)
-        last = np.append(-1, np.maximum.accumulate(np.where(leads, at, -1))[:-1])
-        state = np.where(last >= np.searchsorted(text, text), word[last], self._leading)
-        return state << 32 | np.where(leads, word, self._leading)
-
-    def learn(self, pairs: np.ndarray, n: np.ndarray, states: np.ndarray, total: np.ndarray) -> None:
-        """Add arcs for ``pairs`` seen ``n`` times from ``states`` passed ``total`` times; what the arcs leave stays with the failure arc."""
-        total = np.bincount(states, total, self._leading + 1)
-        leads = pairs & (1 << 32) - 1 < self._leading
-        pairs, n = pairs[leads], n[leads]
-        state, word = pairs >> 32, pairs & (1 << 32) - 1
-        kinds = np.bincount(state, minlength=len(total))
-        spare = total - np.bincount(state, n, len(total)) + kinds
-        whole = np.maximum(total + kinds, 1)
-        self._fail = np.log10(np.where(total > 0, np.maximum(spare, 1e-9) / whole, 1))
-        self._pairs = HashTable(pairs.view(np.uint64))
-        self._after = np.append(np.log10((n + spare[state] * 10 ** self._log[word]) / whole[state]), 0)
-
-    def scores(self, word: np.ndarray, text: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """log10 probability of each token, given that of its spelling."""
-        pairs = self.pairs(word, text)
-        arc = self._pairs(pairs.view(np.uint64))
-        return np.where(arc >= 0, self._after[arc], self._fail[pairs >> 32] + np.where(word >= 0, self._log[word], self.rest + spelled))
-
-
-class BackoffAutomaton:
-    """Witten-Bell smoothed n-grams as states with failure arcs.
-
-    A state is an n-gram; reading a symbol follows its arc if the longer n-gram is a state too,
-    else the failure arc to the state's shorter history, at the cost of its backoff weight.
-    The state after a symbol is the longest known n-gram that ends there. It depends on the last
-    few symbols alone, so the walk over a text is evaluated for all its positions together.
+                tokens = _Tokens(offsets, data)
+                states.append(tokens.states())
+                words.append(tokens.keys)
+                if sum(map(len, words)) > _COUNTED:
+                    yield counted(states, words)
+                    states, words = [], []
+        yield counted(states, words)
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "pair long, state long, n long").groupBy("pair", "state").agg(F.sum("n").alias("n"))
+
+
+def spelling(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol of a block of words as the last byte of an n-gram, and the word that it is in.
+
+    A word is spelled with a space after it, an end as a symbol of its own. The n-grams reach back
+    to the space before the word.
     """
+    size = np.diff(offsets) + 1
+    first, word = offsets[:-1] + np.arange(len(size)), np.repeat(np.arange(len(size)), size)
+    symbols = np.full(len(word), _SPACE, np.uint8)
+    symbols[np.arange(len(data)) + np.repeat(np.arange(len(size)), size - 1)] = data
+    symbols[first[size == 1]] = _END
+    grams = symbols.astype(np.uint64)
+    before = np.append(np.uint8(_SPACE), np.where(symbols == _END, _SPACE, symbols))
+    for back in range(1, ORDER):
+        grams[back - 1:] |= before[:max(0, len(before) - back)].astype(np.uint64) << np.uint64(8 * back)
+    for at in range(ORDER - 2):
+        grams[first[size > at] + at] &= _MASKS[at + 2]
+    return grams, word
+
+
+def _spelling_arcs(words: DataFrame) -> DataFrame:
+    """``(key, n, kinds)`` of each n-gram in ``words(word, n)``, and of each history with its number of different symbols."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = batch.column(1).to_numpy()
+            for first, offsets, data in utf8_blocks(batch.column(0)):
+                grams, word = spelling(offsets, data)
+                n = times[first + word]
+                for size in range(1, ORDER + 1):
+                    there = grams > _MASKS[size - 1]
+                    found, where = np.unique(grams[there] & _MASKS[size], return_inverse=True)
+                    yield pa.RecordBatch.from_arrays([_long(found), pa.array(np.bincount(where, n[there], len(found)).astype(np.int64))], ["key", "n"])
+
+    grams = stored(words.select("word", "n").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "spelling-counts")
+    histories = grams.groupBy((F.shiftright("key", 8) + F.lit(_HISTORY)).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    return grams.withColumn("kinds", F.lit(0).cast("long")).unionByName(histories)
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray, positions: int):
-        order = np.argsort(grams)
-        grams, n = grams[order].astype(np.uint64), n[order].astype(float)
-        self._states = HashTable(grams)
-        history = np.where(grams > 255, self._states(grams >> np.uint64(8)), len(grams))
-        total = np.append(n, positions)
-        kept = np.bincount(history, n, len(total))
-        kinds = np.bincount(history, minlength=len(total))
-        spare = (np.maximum(total - kept, 0) + kinds) / (total + kinds)
-        length = np.searchsorted(_MASKS, grams)
-        prob = np.zeros(len(grams))
-        for size in range(1, ORDER + 1):  # each from the shorter n-gram without its oldest symbol
-            these = np.flatnonzero(length == size)
-            shorter = prob[self._states(grams[these] & _MASKS[size - 1])] if size > 1 else 1 / 256
-            prob[these] = n[these] / (total + kinds)[history[these]] + spare[history[these]] * shorter
-        self._log, self._fail = np.log10(prob), np.log10(np.maximum(spare, 1e-12))
-
-    def scores(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each position's symbol after its history."""
-        out, left = np.zeros(len(grams)), np.arange(len(grams))
-        for size in range(ORDER, 0, -1):
-            here = grams[left]
-            state = np.where(here > _MASKS[size - 1], self._states(here & _MASKS[size]), -2)  # -2: a shorter history
-            found = state >= 0
-            out[left[found]] += self._log[state[found]]
-            missed = left[state == -1]
-            history = self._states((grams[missed] & _MASKS[size]) >> np.uint64(8)) if size > 1 else np.full(len(missed), len(self._log))
-            out[missed] += np.where(history >= 0, self._fail[history], 0) - (np.log10(256) if size == 1 else 0)
-            left = left[~found]
-        return out
+
+def _spelled(words: DataFrame, arcs: DataFrame) -> DataFrame:
+    """``(key, spelled)``: log10 probability of the spelling of each of ``words(key, word)``.
+
+    Witten-Bell smoothing: each n-gram's probability leans on that of the one without its oldest symbol.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in utf8_blocks(batch.column(1)):
+                grams, word = spelling(offsets, data)
+                order = np.lexsort((grams, word))
+                grams, word = grams[order], word[order]
+                new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (word[1:] != word[:-1]))[:len(word)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + word[new])), _long(grams[new]), pa.array(np.diff(np.append(new, len(word))))], ["key", "gram", "times"])
+
+    symbols = stored(words.select("key", "word").mapInArrow(run, "key long, gram long, times long"), "spelled-words")
+    looks = []
+    for size in range(1, ORDER + 1):
+        gram = F.col("gram").bitwiseAND(F.lit(int(_MASKS[size])))
+        for key in (gram, F.shiftright(gram, 8) + F.lit(_HISTORY)):
+            looks.append(F.when(F.col("gram") > int(_MASKS[size - 1]), F.struct(F.lit(size).alias("size"), key.alias("key"))))
+    sought = symbols.select("gram").distinct().select("gram", F.explode(F.array_compact(F.array(*looks))).alias("_look")).select("gram", "_look.*")
+    short = F.col("key").bitwiseAND(F.lit(_HISTORY - 1)) < 1 << 16  # few by nature, and sought by all
+    met = sought.where(short).join(F.broadcast(arcs.where(short)), "key").unionByName(sought.where(~short).join(arcs.where(~short), "key"))
+
+    def total(size: int, history: bool, column: str, without: int) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("size") == size) & ((F.col("key") >= _HISTORY) == F.lit(history)), F.col(column))), F.lit(without))
+
+    sums = [total(size, *what).alias(f"{name}{size}") for size in range(1, ORDER + 1)
+            for name, what in (("n", (False, "n", 0)), ("all", (True, "n", 0)), ("kinds", (True, "kinds", 1)))]
+    prob = F.lit(1 / 256)
+    for size in range(1, ORDER + 1):
+        prob = (F.col(f"n{size}") + F.col(f"kinds{size}") * prob) / (F.col(f"all{size}") + F.col(f"kinds{size}"))
+    known = met.groupBy("gram").agg(*sums).select("gram", F.log10(prob).alias("log"))
+    return symbols.join(known, "gram", "left").groupBy("key").agg(F.sum(F.col("times") * F.coalesce("log", F.lit(-np.log10(256)))).alias("spelled"))
+
+
+class _Cache:
+    """The most frequent rows of a table of arcs, for look-up in bulk."""
+
+    def __init__(self, arcs: DataFrame, key: str, *values: str):
+        sizes = arcs.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+        fits = sizes["n"][sizes["count"].cumsum() <= CACHED]
+        #: Rows with a smaller ``n`` are left out
+        self.least = int(fits.min()) if len(fits) else 1 << 62
+        self.complete = len(fits) == len(sizes)
+        rows = arcs.where(F.col("n") >= self.least).select(key, *values).toPandas()
+        self.find = HashTable(rows[key].to_numpy(np.int64).view(np.uint64))
+        #: Each value by row, and 0 for row -1
+        self.values = [np.append(rows[v].to_numpy(float), 0) for v in values]
+
+
+def _filter(pairs: DataFrame) -> np.ndarray:
+    """Bits that are set for all of ``pairs`` and few others, while there are not very many."""
+    slot = F.shiftrightunsigned("pair", 64 - _FILTER_BITS).alias("slot")
+    rows = pairs.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, cast(pair & 63 as int)))").alias("bits")).toPandas()
+    out = np.zeros(1 << _FILTER_BITS, np.uint64)
+    out[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _lists(values: pa.Array, text: np.ndarray, n: int) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), values)
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -165,64 +218,72 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs`` but ``text`` with ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability
-    under add-one smoothed token counts) and ``score`` (under the automaton). Null texts count as
+    under add-one smoothed token counts) and ``score`` (under the backoff arcs). Null texts count as
     empty, in training too; without any training row nothing is known.
 
-    Arcs of frequent words, pairs and n-grams go to every task; their number is bounded by
-    ``RESOLUTION``. Arcs of rare words may be any number, so the texts' rare words are joined with them.
+    Every word is a state, and what has an arc does not depend on the size of the corpus. The most
+    frequent arcs go to every task, which saves most look-ups; all others are joined with the texts.
     """
     spark = docs.sparkSession.sparkContext
-    words = stored(_count(training, lambda block: block.keys), "word-counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= max(KNOWN_AFTER, tokens / RESOLUTION)
-    common = words.where(frequent).select("key", "n").toPandas()
-    words_known = WordArcs(common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(), tokens, distinct)
-    table = spark.broadcast(words_known)
-    pairs = _count(training, lambda block: table.value.pairs(table.value.table(block.keys), block.text).view(np.uint64))
-    pairs = stored(pairs, "pair-counts")
-    followed = pairs.where(F.col("n") >= max(KNOWN_AFTER, tokens / RESOLUTION)).toPandas()
-    passed = pairs.groupBy(F.shiftright("key", 32).alias("state")).agg(F.sum("n").alias("n")).toPandas()
-    words_known.learn(*(column.to_numpy(np.int64) for column in (followed["key"], followed["n"], passed["state"], passed["n"])))
-    arcs = spark.broadcast(words_known)
-
-    def spelled(block: _Tokens) -> np.ndarray:
-        size = np.diff(np.append(block.first, len(block.grams)))
-        return block.grams[np.repeat(table.value.table(block.keys) < 0, size)]
-
-    grams = stored(_count(training, spelled), "gram-counts")
-    positions = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # each n-gram with its shorter endings; those near a word's start have fewer
-    endings = F.array(*(F.when(F.lit(size == 1) | (F.col("key") > int(_MASKS[size - 1])), F.col("key").bitwiseAND(F.lit(int(_MASKS[size])))) for size in range(1, ORDER + 1)))
-    states = grams.select(F.explode(F.array_compact(endings)).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
-    states = states.where(F.col("n") >= positions / RESOLUTION).toPandas()
-    speller = spark.broadcast(BackoffAutomaton(states["key"].to_numpy(np.int64).view(np.uint64), states["n"].to_numpy(), positions))
-
-    @F.pandas_udf("n_tokens long, n_common long, common_score double, score double, rare array<long>, spelled array<double>")
-    def walk(text: pd.Series) -> pd.DataFrame:
-        parts = []
-        for _, offsets, data in utf8_blocks(pa.array(text, pa.large_string(), from_pandas=True)):
-            tokens, n = _Tokens(offsets, data), len(offsets) - 1
-            word = arcs.value.table(tokens.keys)
-            known = word >= 0
-            spelled = np.add.reduceat(speller.value.scores(tokens.grams), tokens.first)
-            rare = np.flatnonzero(~known)
-            parts.append(pd.DataFrame({
-                "n_tokens": np.bincount(tokens.text, minlength=n), "n_common": np.bincount(tokens.text[known], minlength=n),
-                "common_score": np.bincount(tokens.text, arcs.value.counted[word], n),
-                "score": np.bincount(tokens.text, arcs.value.scores(word, tokens.text, spelled), n),
-                "rare": np.split(tokens.keys[rare].view(np.int64), cuts := np.searchsorted(tokens.text[rare], np.arange(1, n))),
-                "spelled": np.split(spelled[rare] + arcs.value.rest, cuts)}))
-        return pd.concat(parts)
+    counts = stored(_word_counts(training), "word-counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    whole = float(max(1, tokens + distinct))
+    follow = stored(_pair_counts(training).where(F.col("n") >= KNOWN_AFTER), "pair-counts")
+    # a state's failure arc has what its other arcs leave, and one more for each of them
+    states = follow.groupBy(F.col("state").alias("key")).agg(F.sum("n").alias("kept"), F.count("*").alias("kinds"))
+    kinds = F.coalesce("kinds", F.lit(0))
+    spare = F.col("n") - F.coalesce("kept", F.lit(0)) + kinds
+    # a token in a text is read once and left once, so both weights are one
+    words = stored(counts.drop("word").join(states, "key", "left").select(
+        "key", "n", spare.alias("spare"), (F.log10(F.col("n") / whole) + F.log10(spare / (F.col("n") + kinds))).alias("weight"), F.log10(F.col("n") + 1).alias("counted")), "word-arcs")
+    often = words.where(F.col("n") >= KNOWN_AFTER)
+    word = F.col("pair").bitwiseXOR(F.shiftleft("state", 1).bitwiseOR(F.shiftrightunsigned("state", 63)))
+    pairs = follow.join(often.select(F.col("key").alias("state"), "spare"), "state").withColumn("key", word).join(often.select("key", F.col("n").alias("alone")), "key")
+    # what an arc gives beyond the failure arc and the word without history
+    pairs = stored(pairs.select("pair", "n", F.log10(1 + F.col("n") * whole / (F.col("spare") * F.col("alone").cast("double"))).alias("gain")), "pair-arcs")
+    word_cache, pair_cache = _Cache(words, "key", "weight", "counted"), _Cache(pairs, "pair", "gain")
+    other_pairs = pairs.where(F.col("n") < pair_cache.least)
+    shared = spark.broadcast((word_cache, pair_cache, None if pair_cache.complete else _filter(other_pairs)))
 
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    walked = stored(docs.select(*kept, F.monotonically_increasing_id().alias("_row"), walk(F.col("text").cast("string")).alias("_walk")), "walked-texts")
-    rare = walked.select("_row", F.explode(F.arrays_zip(F.col("_walk.rare").alias("key"), F.col("_walk.spelled").alias("spelled"))).alias("_word"))
-    rare = rare.select("_row", "_word.*").join(words.where(~frequent), "key")  # arcs of rare words replace their spelling
-    rare = rare.groupBy("_row").agg(
-        F.count("*").alias("_n"), F.sum(F.log10(F.col("n") + 1)).alias("_base"),
-        F.sum(F.log10(F.col("n") / float(tokens + distinct)) - F.col("spelled")).alias("_gain"))
-    return walked.join(rare, "_row", "left").select(
-        *kept, F.col("_walk.n_tokens").alias("n_tokens"),
-        (F.col("_walk.n_common") + F.coalesce("_n", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_walk.common_score") + F.coalesce("_base", F.lit(0.0)) - F.col("_walk.n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        (F.col("_walk.score") + F.coalesce("_gain", F.lit(0.0))).alias("score"))
+    texts = docs.select(*kept, F.monotonically_increasing_id().alias("_row"), F.col("text").cast("string").alias("_text"))
+    added = "_tokens long, _known long, _base double, _score double, _keys array<long>, _words array<string>, _pairs array<long>"
+    names = [part.split()[0] for part in added.split(", ")]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs, others = shared.value
+        for batch in batches:
+            for first, offsets, data in utf8_blocks(batch.column(batch.num_columns - 1)):
+                block, n = _Tokens(offsets, data), len(offsets) - 1
+                pair = _pair(block.states(), block.keys)
+                word, arc = words.find(block.keys), pairs.find(pair)
+                rare, left = np.flatnonzero(word < 0), np.zeros(0, np.int64)
+                if others is not None:
+                    left = np.flatnonzero(arc < 0)
+                    bits = others[(pair[left] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
+                    left = left[bits >> (pair[left] & np.uint64(63)) & np.uint64(1) == 1]
+                total = lambda values: pa.array(np.bincount(block.text, values, n))
+                columns = [pa.array(np.bincount(block.text, minlength=n)), pa.array(np.bincount(block.text[word >= 0], minlength=n)),
+                           total(words.values[1][word]), total(words.values[0][word] + pairs.values[0][arc]),
+                           _lists(_long(block.keys[rare]), block.text[rare], n), _lists(block.words(rare), block.text[rare], n), _lists(_long(pair[left]), block.text[left], n)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, n).columns[:-1], *columns], [*batch.schema.names[:-1], *names])
+
+    schema = texts.drop("_text").schema
+    for field in docs.sparkSession.createDataFrame([], added).schema:
+        schema = schema.add(field)
+    walked = stored(texts.mapInArrow(walk, schema), "walked-texts")
+    rare = walked.select("_row", F.explode(F.arrays_zip(F.col("_keys").alias("key"), F.col("_words").alias("word"))).alias("_word")).select("_row", "_word.*")
+    other_words = words.where(F.col("n") < word_cache.least).select("key", "weight", "counted", F.lit(1).alias("known"))
+    new = stored(rare.join(other_words, "key", "left_anti").select("key", "word").distinct(), "new-words")
+    rest = float(np.log10(distinct / whole)) if tokens else 0.0
+    spelled = _spelled(new, _spelling_arcs(counts.where(F.col("n") < KNOWN_AFTER)))
+    spelled = spelled.select("key", (F.col("spelled") + rest).alias("weight"), F.lit(0.0).alias("counted"), F.lit(0).alias("known"))
+    more = rare.select("_row", "key").join(other_words.unionByName(spelled), "key").select("_row", "weight", "counted", "known")
+    if not pair_cache.complete:
+        gains = walked.select("_row", F.explode("_pairs").alias("pair")).join(other_pairs, "pair")
+        more = more.unionByName(gains.select("_row", F.col("gain").alias("weight"), F.lit(0.0).alias("counted"), F.lit(0).alias("known")))
+    more = more.groupBy("_row").agg(F.sum("weight").alias("_more"), F.sum("counted").alias("_more_base"), F.sum("known").alias("_more_known"))
+    return walked.join(more, "_row", "left").select(
+        *kept, F.col("_tokens").alias("n_tokens"), (F.col("_known") + F.coalesce("_more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("_base") + F.coalesce("_more_base", F.lit(0.0)) - F.col("_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
+        (F.col("_score") + F.coalesce("_more", F.lit(0.0))).alias("score"))

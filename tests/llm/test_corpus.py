@@ -125,6 +125,28 @@ def test_language_model_scores(docs, rows, empty):
     assert ngrams.score(empty, docs).count() == 0
 
 
+def test_rare_words_have_context_in_a_large_corpus(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS["en"], k=500)) for _ in range(400)] + ["blue lantern"] * 4 + ["blue moss", "old lantern"]
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    lines = [["", *t.split(), ""] for t in texts]
+    words, pairs = Counter(w for line in lines for w in line[1:]), Counter(p for line in lines for p in zip(line, line[1:]))
+    whole = sum(words.values()) + len(words)
+
+    def log(state, word):
+        arcs = [n for (s, _), n in pairs.items() if s == state and n >= 3]
+        spare, n = words[state] - sum(arcs) + len(arcs), pairs[state, word]
+        return np.log10(((n if n >= 3 else 0) + spare * words[word] / whole) / (words[state] + len(arcs)))
+
+    asked = ["blue lantern", "lantern blue", "the blue river of stone", "old lantern", ""]
+    want = [sum(log(*p) for p in zip(["", *t.split()], [*t.split(), ""])) for t in asked]
+    docs = spark.createDataFrame([*enumerate(asked), (9, "blue lanterns of zzyzx")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ngrams.score(docs, training).collect()}
+    assert [found[i] for i in range(len(asked))] == pytest.approx(want)
+    monkeypatch.setattr(ngrams, "CACHED", 5)  # nearly all arcs are joined
+    assert {r.doc_id: r.score for r in ngrams.score(docs, training).collect()} == pytest.approx(found)
+
+
 def test_exact_repeats_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
