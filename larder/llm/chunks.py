@@ -2,92 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import SpanHash, utf8_blocks
-
-_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
-#: A chunk ends where these bits of the rolling hash are 0: every 32 bytes on average.
-_CUT = np.uint32(0b11111 << 27)
-
-
-def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Starts of the chunks of a block of texts.
-
-    The gear hash of the 32 bytes before a position decides whether a chunk starts there, so an
-    insertion changes only the chunks around it. Characters are never cut.
-    """
-    rolled, width = _GEAR[data], 1
-    while width < 32:  # the sum of each byte's code, shifted by its distance
-        rolled[width:] += rolled[:-width] << np.uint32(width)
-        width *= 2
-    cut = np.append(False, (rolled & _CUT) == 0)[:len(data)]
-    cut &= data & 0xC0 != 0x80
-    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-    return np.flatnonzero(cut)
+from larder.llm.repeats import earlier_strings, pack, repeated_bytes
 
 
-def _chunks(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    start = cut_points(data, offsets)
-    end = np.append(start[1:], len(data))
-    return start, end, SpanHash(data)(start, end).view(np.int64), np.searchsorted(offsets, start, "right") - 1
-
-
-def _digests(docs: DataFrame) -> DataFrame:
-    """The distinct chunk digests of each document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, offsets, data in utf8_blocks(batch.column(1)):
-                _, _, digest, text = _chunks(offsets, data)
-                order = np.lexsort((digest, text))
-                digest, text = digest[order], text[order]
-                new = np.append(True, (digest[1:] != digest[:-1]) | (text[1:] != text[:-1]))[:len(digest)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + text[new])), pa.array(digest[new])], ["doc_id", "digest"])
-
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, digest long")
+def _whole_characters(data: np.ndarray, drop: np.ndarray) -> np.ndarray:
+    """``drop`` without the characters that it holds only a part of."""
+    start = np.flatnonzero(data & 0xC0 != 0x80)
+    return np.repeat(np.logical_and.reduceat(drop, start), np.diff(np.append(start, len(data))))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
     """Cut passages of ``min_bytes`` or more that an earlier document or the same text has before.
 
     Documents are ordered by ``doc_id``; the first one to hold a passage keeps it. Adds
-    ``removed_bytes`` and changes ``text``; other columns stay. A passage is a run of chunks that
-    all occur earlier, so up to a chunk at either end of it may remain. Rows with equal ``doc_id``
-    count as one document; those without one are only compared with themselves. A null text stays null.
+    ``removed_bytes`` and changes ``text``; other columns stay. Every such passage goes from its
+    first to its last common byte, but for characters that are only partly the same. Of a text that
+    repeats itself without a break, the first round stays. Rows with equal ``doc_id`` count as one
+    document; those without one are only compared with themselves. A null text stays null.
     """
-    digests = _digests(docs)
-    repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    marks = digests.join(repeated, "digest").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("digest").alias("_marks"))
+    marks = earlier_strings(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), min_bytes)
+    marks = marks.withColumnsRenamed({"whole": "_whole", "single": "_single"})
 
     @F.pandas_udf("text string, removed long")
-    def cut(text: pd.Series, marks: pd.Series) -> pd.DataFrame:
-        kept, removed = [], []
-        for value, earlier in zip(text, marks):
-            if not value:
-                kept.append(value)
-                removed.append(0)
-                continue
-            data = np.frombuffer(value.encode(), np.uint8)
-            start, end, digest, _ = _chunks(np.array([0, len(data)]), data)
-            again = np.ones(len(digest), bool)
-            again[np.unique(digest, return_index=True)[1]] = False
-            if earlier is not None:
-                again |= np.isin(digest, earlier)
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], again.astype(np.int8), [0]])))
-            runs = [(start[a], end[b - 1]) for a, b in edges.reshape(-1, 2) if end[b - 1] - start[a] >= min_bytes]
-            drop = np.zeros(len(data), bool)
-            for a, b in runs:
-                drop[a:b] = True
-            kept.append(data[~drop].tobytes().decode() if runs else value)
-            removed.append(int(drop.sum()))
-        return pd.DataFrame({"text": kept, "removed": removed})
-
-    done = docs.join(marks, "doc_id", "left").withColumn("_cut", cut(F.col("text").cast("string"), "_marks"))
+    def cut(packed: pd.Series, whole: pd.Series, single: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, phrases, strings in zip(packed, whole, single):
+            data = np.frombuffer(zstandard.decompress(text) if text is not None else b"", np.uint8)
+            drop = repeated_bytes(data, phrases, strings, min_bytes)
+            if drop.any():
+                drop = _whole_characters(data, drop)
+            rows.append((None if text is None else data[~drop].tobytes().decode(), int(drop.sum())))
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    packed = docs.withColumn("text", pack("text"))
+    done = packed.join(marks, "doc_id", "left").withColumn("_cut", cut("text", "_whole", "_single"))
     return done.select(*(F.col("_cut.text").alias(c) if c == "text" else c for c in docs.columns if c != "removed_bytes"), F.col("_cut.removed").alias("removed_bytes"))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import SpanHash, stored, utf8_blocks
@@ -25,13 +25,13 @@ class Parse:
     """
 
     def __init__(self, offsets: np.ndarray, data: np.ndarray, length: int):
-        self._length, count = length, len(data) - length + 1
+        self._length, count, trigger = length, len(data) - length + 1, min(_TRIGGER, length)
         if count <= 0:
             self.strings = self.first = self.last = self.text = np.zeros(0, np.int64)
             self.trigger = np.zeros(0, np.uint64)
             return
         self._hash = SpanHash(data)
-        low, width, span = self._hash(slice(0, len(data) - _TRIGGER + 1), slice(_TRIGGER, None)), 1, length - _TRIGGER + 1
+        low, width, span = self._hash(slice(0, len(data) - trigger + 1), slice(trigger, None)), 1, length - trigger + 1
         while 2 * width <= span:
             low, width = np.minimum(low[:-width], low[width:]), 2 * width
         low = np.minimum(low[:count], low[span - width:][:count])
@@ -83,14 +83,20 @@ def _strings(marked: DataFrame, length: int) -> DataFrame:
     return marked.mapInArrow(run, "doc_id long, string long")
 
 
-def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
+def pack(column: str) -> Column:
+    """The texts of a column compressed, for shuffles."""
+    @F.pandas_udf("binary")
+    def run(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: None if t is None else zstandard.compress(t.encode(), 3))
 
-    Earlier means in a document of smaller ``doc_id``, or further to the front of the same one.
-    Takes ``doc_id`` and ``text``, other columns are left out; returns ``doc_id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes left over, as a
-    binary since a cut may divide a character. Null texts count as empty. Rows without a
-    ``doc_id`` are compared with themselves only, and so are rows that share one with each other.
+    return run(F.col(column).cast("string"))
+
+
+def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
+    """Which strings of ``length`` bytes in ``docs(doc_id, text)`` a document of smaller ``doc_id`` has.
+
+    Returns ``doc_id`` with the hashes of phrases in which all strings are such (``whole``) and of
+    single strings (``single``); either can be null.
 
     Phrases stand in for the strings in them. A trigger in one document alone ends the matter; where
     phrases are equal, their strings are too, and all but the first document's go. Only where equal
@@ -98,11 +104,6 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     once for each distinct phrase. All comparisons are of 64-bit hashes, and minima alone are grouped, so a passage
     that very many documents share is counted in parallel.
     """
-    @F.pandas_udf("binary")
-    def pack(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: zstandard.compress(t.encode(), 3))
-
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     packed = docs.select("doc_id", pack("text").alias("packed"))
     phrases = _phrases(docs.where("doc_id is not null"), length)
     shared = phrases.groupBy("trigger").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), (F.min("phrase") == F.max("phrase")).alias("equal"))
@@ -116,26 +117,44 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     strings = stored(_strings(packed.join(marks.where("size(partly) > 0").select("doc_id", "partly"), "doc_id"), length), "strings")
     earlier = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     single = strings.join(earlier, "string").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("string").alias("single"))
+    return marks.select("doc_id", "whole").join(single, "doc_id", "left")
+
+
+def repeated_bytes(data: np.ndarray, whole: np.ndarray | None, single: np.ndarray | None, length: int) -> np.ndarray:
+    """Which bytes of a text lie in a string that it has before or that ``earlier_strings`` found."""
+    parse = Parse(np.array([0, len(data)]), data, length)
+    own = parse.string_hashes().view(np.int64)
+    again = np.ones(len(own), bool)
+    again[np.unique(own, return_index=True)[1]] = False
+    if whole is not None and len(own):
+        again |= np.repeat(np.isin(parse.phrase_hashes().view(np.int64), whole), parse.last - parse.first + 1)
+    if single is not None:
+        again |= np.isin(own, single)
+    change = np.zeros(len(data) + 1, np.int64)
+    np.add.at(change, parse.strings[again], 1)
+    np.add.at(change, parse.strings[again] + length, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def remove_earlier_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
+
+    Earlier means in a document of smaller ``doc_id``, or further to the front of the same one.
+    Takes ``doc_id`` and ``text``, other columns are left out; returns ``doc_id``, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes left over, as a
+    binary since a cut may divide a character. Null texts count as empty. Rows without a
+    ``doc_id`` are compared with themselves only, and so are rows that share one with each other.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(packed: pd.Series, whole: pd.Series, single: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, phrases, hashes in zip(packed, whole, single):
+        for text, phrases, strings in zip(packed, whole, single):
             data = np.frombuffer(zstandard.decompress(text), np.uint8)
-            parse = Parse(np.array([0, len(data)]), data, length)
-            own = parse.string_hashes().view(np.int64)
-            again = np.ones(len(own), bool)
-            again[np.unique(own, return_index=True)[1]] = False
-            if phrases is not None and len(own):
-                again |= np.repeat(np.isin(parse.phrase_hashes().view(np.int64), phrases), parse.last - parse.first + 1)
-            if hashes is not None:
-                again |= np.isin(own, hashes)
-            change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, parse.strings[again], 1)
-            np.add.at(change, parse.strings[again] + length, -1)
-            drop = np.cumsum(change)[:-1] > 0
+            drop = repeated_bytes(data, phrases, strings, length)
             rows.append((len(data), int(drop.sum()), int((np.diff(np.append(0, drop.astype(np.int8))) == 1).sum()), data[~drop].tobytes()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = packed.join(marks.select("doc_id", "whole"), "doc_id", "left").join(single, "doc_id", "left")
+    found = docs.select("doc_id", pack("text").alias("packed")).join(earlier_strings(docs, length), "doc_id", "left")
     return found.select("doc_id", cut("packed", "whole", "single").alias("_cut")).select("doc_id", "_cut.*")

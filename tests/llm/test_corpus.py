@@ -169,6 +169,19 @@ def test_shared_passages_stay_in_the_first_document(docs, rows):
     assert found[300].text is None and found[301].text == ""
 
 
+def test_short_passages_go_from_end_to_end(spark):
+    rng = random.Random(11)
+    made_up = lambda n: "".join(rng.choices("abcdefghij klmnopqrstuvwxyz", k=n))
+    rows, want = [], {}
+    for i in range(60):
+        size = (127, 128, 200)[i % 3]
+        passage, before, after = made_up(size - 3) + "é" + made_up(1), "日" + made_up(90), made_up(90)
+        rows += [(i, f"{made_up(50)}[{passage}]{made_up(50)}"), (100 + i, f"{before}({passage}){after}")]
+        want[100 + i] = f"{before}({passage if size < 128 else ''}){after}"
+    found = {r.doc_id: r.text for r in chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**{i: t for i, t in rows if i < 100}, **want}
+
+
 def test_mixture_meets_its_margins(spark, docs, empty):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 50), ("b", "x", 30), ("b", "y", 20)], "s string, l string, tokens long")
     share = lambda c, *v: spark.createDataFrame(list(zip(*[iter(v)] * 2)), f"{c} string, share double")
