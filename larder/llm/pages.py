@@ -22,21 +22,40 @@ _CONTAINERS = frozenset("html body main article section div td center figure blo
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre th thead tfoot caption figcaption address details summary hr".split())
 #: Elements that never hold main text.
 _ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
-#: Words in a class, id or role that mark an element as something beside the main text.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-
-
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+_WORDS = (r"ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|"
+          r"newsletter|notice|pagination|popup|promo[a-z0-9]*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor[a-z0-9]*|subscribe|toolbar|widget")
+_PLACES = r"area|bar|block|bottom|box|container|left|links|list|main|right|section|site|top|wrap|wrapper|[0-9]+"
+#: Names in a class, id or role that mark an element as something beside the main text. A name must
+#: say nothing else: has-sidebar stands on what is beside a sidebar.
+_ASIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACES})[_-]+)*(?:{_WORDS})(?:[_-]+(?:{_WORDS}|{_PLACES}))*(?!\S)", re.I)
+#: Those that can hold more sentences than the main text does.
+_REPLIES = re.compile(r"(?<!\S)(?:comments?|disqus|replies|respond)(?![^\s_-])", re.I)
+_SENTENCE = re.compile(r"[.!?,;:。]")
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Text blocks of a page: path of its containers, text, and how much of the text is links.
 
     A path step is a tag with its class, digits left out, so that pages of one template agree.
-    Elements beside the main text are skipped whole. Markup may be unclosed or cut off.
+    Elements beside the main text are skipped whole, unless one holds most of the page's sentences, as
+    a form around the whole page does; replies must hold the page's heading too. Markup may be unclosed or cut off.
+    """
+    sizes: dict[int, int] = {}
+    found = list(_blocks(page, frozenset(), sizes))
+    main = frozenset(at for at, size in sizes.items() if 2 * size > sizes[-1])
+    return list(_blocks(page, main, {})) if main else found
+
+
+def _blocks(page: str, main: frozenset[int], sizes: dict[int, int]) -> Iterator[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside skipped elements; those that start at a position in ``main`` are not skipped.
+
+    ``sizes`` receives the length of the sentences in each skipped element, by its position, and in the page as -1.
     """
     open_: list[tuple[str, str | None, bool]] = []  # tag, path step of a container, beside the main text
     text: list[str] = []
-    links = at = beside = 0
+    links = at = beside = said = 0
+    inside: list[tuple[int, int, int, bool]] = []  # depth, position and sentences before each skipped element, and whether it has replies
+    heading = -1
 
     def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal links
@@ -46,9 +65,18 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         text.clear()
         links = 0
 
+    def leave(depth: int) -> None:
+        while inside and inside[-1][0] >= depth:
+            _, position, before, replies = inside.pop()
+            if not replies or heading > position:
+                sizes[position] = said - before
+
     for token in _TOKEN.finditer(page):
+        piece = page[at:token.start()]
+        if _SENTENCE.search(piece):
+            said += len(piece.strip())
         if not beside:
-            text.append(page[at:token.start()])
+            text.append(piece)
             if open_ and any(tag == "a" for tag, _, _ in open_[-3:]):
                 links += token.start() - at
         at = token.end()
@@ -65,13 +93,22 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if depth is not None and (tag in _CONTAINERS or tag in _ASIDE_TAGS or not any(t in _CONTAINERS for t, _, _ in open_[depth + 1:])):
                 beside -= sum(b for _, _, b in open_[depth:])
+                leave(depth)
                 del open_[depth:]
             continue
         names = " ".join("".join(m) for m in _NAME.findall(token[4] or ""))
         aside = tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(_ASIDE.search(names))
+        if tag == "h1":
+            heading = token.start()
+        if aside := aside and token.start() not in main:
+            inside.append((len(open_), token.start(), said, bool(_REPLIES.search(names))))
         step = f"{tag}.{re.sub(r'[0-9]+', '', names)}" if tag in _CONTAINERS else None
         open_.append((tag, step, aside))
         beside += aside
+    if _SENTENCE.search(page[at:]):
+        said += len(page[at:].strip())
+    leave(0)
+    sizes[-1] = said
     if not beside:
         text.append(page[at:])
     yield from flush()
@@ -81,7 +118,7 @@ def _scores(page: str) -> dict[str, float]:
     """Score of each container path: text that is no link, more for whole sentences, less for parents."""
     score: dict[str, float] = defaultdict(float)
     for path, text, links in blocks(page):
-        worth = max(0, len(text) - 2 * links) * (1.0 if re.search(r"[.!?,;:。]", text) else 0.5)
+        worth = max(0, len(text) - 2 * links) * (1.0 if _SENTENCE.search(text) else 0.5)
         for up in range(len(path)):
             score["/".join(path[:len(path) - up])] += worth * 0.9 ** up
     return score

@@ -212,3 +212,13 @@ def test_main_text_of_pages(spark):
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(5)] + [(9, None, None), (10, "bad", "<p>only <b>this")]
     found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{i: f"Title {i}\nFirst & best, line.\nSecond line." for i in range(5)}, 9: "", 10: "only this"}
+
+
+def test_wrappers_of_the_main_text_are_not_skipped():
+    story = "<h1>Title</h1><p>The river, at last, rose over its old bank.</p><p>Nobody was there to watch it.</p>"
+    side = "<div class='sidebar'>Read more, now.</div><div id='site-nav'>Home, news.</div><button>Send.</button>"
+    want = ["Title", "The river, at last, rose over its old bank.", "Nobody was there to watch it."]
+    for wrapper in ("div class='content has-sidebar'", "div class=no-sidebar", "form action='/'", "div class='sidebar'", "form><div class='widget'", "div id='comments'"):
+        assert [text for _, text, _ in pages.blocks(f"<body><{wrapper}>{story}{side}</body>")] == want
+    replies = f"<div class='comments'><p>{'I disagree, at length. ' * 20}</p></div>"
+    assert [text for _, text, _ in pages.blocks(f"<body><article>{story}</article>{replies}</body>")] == want
