@@ -124,20 +124,31 @@ def _scores(page: str) -> dict[str, float]:
     return score
 
 
+def _widened(root: tuple[str, ...], found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The outermost container up to an article that adds no text to ``root`` but what belongs to it, such as title and lead."""
+    while len(root) > 1 and root[-1].split(".")[0] not in ("article", "main"):
+        added = [(len(text), links) for path, text, links in found if path[:len(root) - 1] == root[:-1] and path[:len(root)] != root]
+        if 2 * sum(links for _, links in added) > sum(size for size, _ in added):
+            break
+        root = root[:-1]
+    return root
+
+
 def _text(page: str, paths: list[str]) -> str:
-    chosen = [tuple(p.split("/")) for p in paths]
-    found = [(path, text) for path, text, _ in blocks(page)]
-    for root in chosen:  # the host's best path that this page has
-        if part := [text for path, text in found if path[:len(root)] == root]:
-            return "\n".join(part)
-    return "\n".join(text for _, text in found)
+    found = blocks(page)
+    for root in (tuple(p.split("/")) for p in paths):  # the host's best path that this page has
+        if any(path[:len(root)] == root for path, _, _ in found):
+            root = _widened(root, found)
+            return "\n".join(text for path, text, _ in found if path[:len(root)] == root)
+    return "\n".join(text for _, text, _ in found)
 
 
 def extract(pages: DataFrame, votes: int = 3) -> DataFrame:
     """Add ``text``, the main text of ``html``, one block to a line.
 
     Takes ``url`` and ``html``. Every page votes for its best container path, and each host's
-    ``votes`` paths with the most votes are tried in turn on all its pages; a page that has none of
+    ``votes`` paths with the most votes are tried in turn on all its pages, with what their parents
+    add unless that is mostly links; a page that has none of
     them gives all text outside menus, forms and the like. Votes are summed before they meet, so a
     host of any size is counted in parallel. A null page has an empty text; pages without a host
     form one host of their own. Columns named ``text`` are replaced.

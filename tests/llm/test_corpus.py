@@ -222,3 +222,12 @@ def test_wrappers_of_the_main_text_are_not_skipped():
         assert [text for _, text, _ in pages.blocks(f"<body><{wrapper}>{story}{side}</body>")] == want
     replies = f"<div class='comments'><p>{'I disagree, at length. ' * 20}</p></div>"
     assert [text for _, text, _ in pages.blocks(f"<body><article>{story}</article>{replies}</body>")] == want
+
+
+def test_title_and_lead_stay_with_a_long_body(spark):
+    body = "The river rose over its old bank. " * 40
+    page = ("<body><{0}><h1>Title</h1><p>A short lead.</p><div class='body'><p>" + body + "</p></div></{0}>"
+            "<div class='stories'><a href='/1'>Another story, from today.</a> <a href='/2'>One more, from yesterday.</a></div></body>")
+    rows = [(i, f"http://{tag}.example/{i}", page.format(tag)) for i, tag in enumerate(["article", "div", "article", "div"])]
+    found = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == [f"Title\nA short lead.\n{body.strip()}"] * 4
