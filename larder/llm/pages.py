@@ -37,25 +37,30 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Text blocks of a page: path of its containers, text, and how much of the text is links.
 
     A path step is a tag with its class, digits left out, so that pages of one template agree.
-    Elements beside the main text are skipped whole, unless one holds most of the page's sentences, as
-    a form around the whole page does; replies must hold the page's heading too. Markup may be unclosed or cut off.
+    Elements beside the main text are skipped whole, unless one holds most of the page's text, as
+    a form around the whole page does, and the page's heading is not elsewhere. Markup may be unclosed or cut off.
     """
-    sizes: dict[int, int] = {}
+    sizes: dict[int, float] = {}
     found = list(_blocks(page, frozenset(), sizes))
     main = frozenset(at for at, size in sizes.items() if 2 * size > sizes[-1])
     return list(_blocks(page, main, {})) if main else found
 
 
-def _blocks(page: str, main: frozenset[int], sizes: dict[int, int]) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def _said(text: str) -> float:
+    """Length of a text, half if it has no sentence."""
+    return len(text.strip()) * (1.0 if _SENTENCE.search(text) else 0.5)
+
+
+def _blocks(page: str, main: frozenset[int], sizes: dict[int, float]) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The blocks outside skipped elements; those that start at a position in ``main`` are not skipped.
 
-    ``sizes`` receives the length of the sentences in each skipped element, by its position, and in the page as -1.
+    ``sizes`` receives the length of the text without links in each skipped element, by its position, and in the page as -1.
     """
     open_: list[tuple[str, str | None, bool]] = []  # tag, path step of a container, beside the main text
     text: list[str] = []
     links = at = beside = said = 0
-    inside: list[tuple[int, int, int, bool]] = []  # depth, position and sentences before each skipped element, and whether it has replies
-    heading = -1
+    inside: list[tuple[int, int, float, bool]] = []  # depth, position and text before each skipped element, and whether it has replies
+    heading, titled = -1, False  # last heading, and whether one is outside skipped elements
 
     def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal links
@@ -68,17 +73,18 @@ def _blocks(page: str, main: frozenset[int], sizes: dict[int, int]) -> Iterator[
     def leave(depth: int) -> None:
         while inside and inside[-1][0] >= depth:
             _, position, before, replies = inside.pop()
-            if not replies or heading > position:
+            if heading > position or not titled and not replies:
                 sizes[position] = said - before
 
     for token in _TOKEN.finditer(page):
         piece = page[at:token.start()]
-        if _SENTENCE.search(piece):
-            said += len(piece.strip())
-        if not beside:
-            text.append(piece)
-            if open_ and any(tag == "a" for tag, _, _ in open_[-3:]):
-                links += token.start() - at
+        if piece:
+            linked = "a" in [tag for tag, _, _ in open_[-3:]]
+            if not linked:
+                said += _said(piece)
+            if not beside:
+                text.append(piece)
+                links += linked * len(piece)
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -97,16 +103,15 @@ def _blocks(page: str, main: frozenset[int], sizes: dict[int, int]) -> Iterator[
                 del open_[depth:]
             continue
         names = " ".join("".join(m) for m in _NAME.findall(token[4] or ""))
-        aside = tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(_ASIDE.search(names))
+        aside = tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(names and _ASIDE.search(names))
         if tag == "h1":
-            heading = token.start()
+            heading, titled = token.start(), titled or not beside
         if aside := aside and token.start() not in main:
             inside.append((len(open_), token.start(), said, bool(_REPLIES.search(names))))
         step = f"{tag}.{re.sub(r'[0-9]+', '', names)}" if tag in _CONTAINERS else None
         open_.append((tag, step, aside))
         beside += aside
-    if _SENTENCE.search(page[at:]):
-        said += len(page[at:].strip())
+    said += _said(page[at:])
     leave(0)
     sizes[-1] = said
     if not beside:

@@ -222,6 +222,7 @@ def test_wrappers_of_the_main_text_are_not_skipped():
         assert [text for _, text, _ in pages.blocks(f"<body><{wrapper}>{story}{side}</body>")] == want
     replies = f"<div class='comments'><p>{'I disagree, at length. ' * 20}</p></div>"
     assert [text for _, text, _ in pages.blocks(f"<body><article>{story}</article>{replies}</body>")] == want
+    assert [text for _, text, _ in pages.blocks("<body><article>" + "word " * 20 + "</article><footer>(c) The paper, in the old town.</footer></body>")] == [("word " * 20).strip()]
 
 
 def test_title_and_lead_stay_with_a_long_body(spark):
