@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import chunks, language, mixing, neighbours, ngrams, pages, pieces, quality, repeats, simhash
+from larder.llm import chunks, jaccard, language, mixing, neighbours, ngrams, pages, pieces, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -91,3 +91,8 @@ def long_repeats(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document lies in strings of 100 bytes that occur earlier, and the digest of the rest."""
     cut = repeats.remove_earlier_strings(_table(spark, base, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Size of each document's set of four-word shingles and the group of sets that are 85 % alike."""
+    return jaccard.similar_groups(_table(spark, base, "documents"), shingle_words=4, percent=85)
