@@ -10,12 +10,13 @@ from their overlap and what each set has beyond its leader follows which sets st
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import stored
@@ -25,6 +26,8 @@ from larder.llm.components import connected_components
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 #: Shingles that are ordered by their frequency; all others count as rare. It bounds what every task holds.
 FREQUENT = 1 << 20
+#: Shingle hashes that are counted or packed at a time.
+_RANGE = 1 << 20
 #: Sets compared with one leader in one task.
 _COMPARED = 512
 
@@ -58,68 +61,99 @@ def shingles(text: str | None, size: int, hashes: dict[bytes, int]) -> np.ndarra
 
 
 def _per_text(table: DataFrame, make, schema: str, size: int) -> DataFrame:
-    """Apply ``make(keys, sets)`` to the key and shingles of up to 256 rows of ``(key, text)`` at a time."""
+    """Apply ``make(keys, sets)`` to up to 256 rows at a time; the text is the table's last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                yield make(part.column(0), [shingles(t.as_py(), size, hashes) for t in part.column(1)])
+                *keys, texts = batch.slice(at, 256).columns
+                yield make(keys, [shingles(t.as_py(), size, hashes) for t in texts])
 
     return table.mapInArrow(run, schema)
 
 
-def _described(rows: DataFrame, size: int) -> DataFrame:
+def _described(docs: DataFrame, size: int) -> DataFrame:
     """Size, digest and min-hashes of each row's set."""
 
-    def make(keys: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def make(keys: list[pa.Array], sets: list[np.ndarray]) -> pa.RecordBatch:
         digests = [int(((s ^ s >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)).sum(dtype=np.uint64)) for s in sets]
         lows = [[int((s * np.uint64(m)).min()) if len(s) else 0 for s in sets] for m in MIN_HASHES]
         longs = [pa.array(np.array(v, np.uint64).view(np.int64)) for v in (digests, *lows)]
-        return pa.RecordBatch.from_arrays([keys, pa.array([len(s) for s in sets], pa.int64()), *longs], ["row", "n", "set_id", "low0", "low1", "low2"])
+        return pa.RecordBatch.from_arrays([*keys, pa.array([len(s) for s in sets], pa.int64()), *longs],
+                                          ["doc_id", "text_id", "n", "set_id", "low0", "low1", "low2"])
 
-    return _per_text(rows.select("row", "text"), make, "row long, n long, set_id long, low0 long, low1 long, low2 long", size)
+    return _per_text(docs, make, "doc_id long, text_id long, n long, set_id long, low0 long, low1 long, low2 long", size)
 
 
-def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles over all sets, sorted, with the bit length of their counts."""
+def _frequent(texts: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles over all sets, sorted, with the bit length of their counts.
 
-    def make(keys: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
-
-    counts = _per_text(texts, make, "shingle long", size).groupBy("shingle").count().where("count > 3")
-    counts = stored(counts.select("shingle", F.ceil(F.log2(F.col("count") + 1)).cast("int").alias("level")), "shingle-counts")
+    All shingles are counted, by the upper half of their hashes: those only decide an order, in
+    which any two that share them take the same place. Tasks exchange sorted hashes packed by
+    ranges, of which each holds about ``_RANGE`` of the ``total``.
+    """
+    ranges = np.linspace(0, 1 << 32, max(1, total // _RANGE) + 1).astype(np.uint64)
+
+    def pack(halves: list[np.ndarray]) -> pa.RecordBatch:
+        merged = np.sort(np.concatenate(halves))
+        edges = np.searchsorted(merged, ranges)
+        part = np.flatnonzero(np.diff(edges))
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array([merged[edges[i]:edges[i + 1]].tobytes() for i in part], pa.binary())],
+                                          ["part", "hashes"])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, waiting, held = _WordHashes(), [], 0
+        for text in itertools.chain.from_iterable(batch.column(1) for batch in batches):
+            waiting.append((shingles(text.as_py(), size, hashes) >> np.uint64(32)).astype(np.uint32))
+            held += len(waiting[-1])
+            if held >= _RANGE:
+                yield pack(waiting)
+                waiting, held = [], 0
+        if held:
+            yield pack(waiting)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
+        for _, parts in itertools.groupby(rows, key=lambda row: row[0].as_py()):
+            found, count = np.unique(np.concatenate([np.frombuffer(p.as_py(), np.uint32) for _, p in parts]), return_counts=True)
+            often = count > 3
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].astype(np.int64)), pa.array(np.frexp(count[often])[1], pa.int32())], ["half", "level"])
+
+    counts = (texts.mapInArrow(packed, "part int, hashes binary").repartition("part").sortWithinPartitions("part")
+              .mapInArrow(counted, "half long, level int"))
+    counts = stored(counts, "shingle-counts")
     kept, least = 0, 64
     for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):
         if kept + n > FREQUENT:
             break
         kept, least = kept + n, level
     found = counts.where(F.col("level") >= least).toPandas()
-    shingle, level = found["shingle"].to_numpy(np.int64).view(np.uint64), found["level"].to_numpy(np.int8)
-    order = np.argsort(shingle)
-    return shingle[order], level[order]
+    half, level = found["half"].to_numpy(np.uint64), found["level"].to_numpy(np.int8)
+    order = np.argsort(half)
+    return half[order], level[order]
 
 
-def _postings(texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _postings(texts: DataFrame, size: int, percent: int, total: int) -> DataFrame:
     """The shingles of each set of which any linked pair has one in common, rarest first.
 
     ``rest`` is how many of the set's shingles are left from this one on.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size, total))
 
-    def make(keys: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def make(keys: list[pa.Array], sets: list[np.ndarray]) -> pa.RecordBatch:
         known, levels = frequent.value
         found, rest, lengths = [], [], []
         for s in sets:
             if len(known):
-                at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                s = s[np.argsort(np.where(known[at] == s, levels[at], 0), kind="stable")]
+                half = s >> np.uint64(32)
+                at = np.minimum(np.searchsorted(known, half), len(known) - 1)
+                s = s[np.argsort(np.where(known[at] == half, levels[at], 0), kind="stable")]
             n = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
             found.append(s[:n])
             rest.append(len(s) - np.arange(n))
             lengths.append(n)
-        rows = np.repeat(keys.to_numpy(zero_copy_only=False), lengths)
+        rows = np.repeat(keys[0].to_numpy(zero_copy_only=False), lengths)
         return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(rest), pa.int64())],
                                           ["set_id", "shingle", "rest"])
 
@@ -159,11 +193,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     blank texts have an empty set and are linked with nothing, so they keep their ``doc_id``. A
     group without any ``doc_id`` has a null ``component_id``.
     """
-    rows = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("row")), "texts")
-    described = stored(rows.select("row", "doc_id").join(_described(rows, shingle_words), "row"), "shingle-sets")
-    sets = described.where("n > 0").groupBy("set_id", "n", "low0", "low1", "low2").agg(F.min("row").alias("row"))
-    sets = stored(sets, "distinct-sets")
-    texts = rows.join(sets.select("row", "set_id"), "row").select("set_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_id"), F.col("text").cast("string"))
+    described = stored(_described(docs, shingle_words), "shingle-sets")
+    origin = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id"))
+    sets = stored(described.where("n > 0").groupBy("set_id", "n", "low0", "low1", "low2").agg(origin.alias("origin")), "distinct-sets")
+    origins = sets.select("set_id", F.col("origin.doc_id").alias("from_id"), F.col("origin.text_id").alias("text_id"))
+    texts = stored(docs.join(origins, "text_id").where("doc_id <=> from_id").select("set_id", "text"), "distinct-texts")
 
     def linked(n_a: str, n_b: str, shared: str) -> str:
         return f"{shared} * {100 + percent} >= {percent} * ({n_a} + {n_b})"
@@ -190,7 +225,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
         F.coalesce("linked_to", "set_id").alias("linked_to")), "stars")
 
     # blocks of the index that can hold a new link
-    index = stored(_postings(texts, shingle_words, percent).join(stars, "set_id"), "index")
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    lists = Window.partitionBy("shingle")
+    shared = (_postings(texts, shingle_words, percent, total).select("*", F.min("set_id").over(lists).alias("low"), F.max("set_id").over(lists).alias("high"))
+              .where("low != high").drop("low", "high"))
+    index = stored(stored(shared, "shared-shingles").join(stars, "set_id"), "index")
     blocks = index.groupBy("shingle", "leader", "linked_to").agg(F.max("rest").alias("rest"), F.min("n").alias("least"), F.max("n").alias("most"))
     a, b = (blocks.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in blocks.columns[1:]]) for side in "ab")
     possible = a.join(b, "shingle").where(
