@@ -15,60 +15,62 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored
+from larder.llm.common import SpanHash, lower_ascii, stored, utf8_blocks, word_spans
 from larder.llm.components import connected_components
 
 #: Min-hashes under which a set looks for a leader, as odd multipliers; any will do.
 MIN_HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 #: Shingles that are ordered by their frequency; all others count as rare. It bounds what every task holds.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 17
+#: Bytes of text that are hashed at a time.
+_BLOCK_BYTES = 1 << 19
 #: Shingle hashes that are counted or packed at a time.
 _RANGE = 1 << 20
 #: Sets compared with one leader in one task.
 _COMPARED = 512
 
 
-class _WordHashes(dict):
-    """XXH64 of words, remembered for up to 2^17 words of ordinary length."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh64_intdigest(word)
-        if len(word) < 40 and len(self) < 1 << 17:
-            self[word] = value
-        return value
-
-
-def shingles(text: str | None, size: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's shingles of ``size`` words, A-Z in lower case.
-
-    A text with fewer words has them all as its one shingle, a text without words has none.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    size = min(size, len(words))
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def _combined(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each ``size`` neighbouring word hashes."""
     n = len(words) - size + 1
     total = np.full(n, size, np.uint64)
     for i in range(size):
-        total = total * np.uint64(0xFF51AFD7ED558CCD) + values[i:i + n]
+        total = total * np.uint64(0xFF51AFD7ED558CCD) + words[i:i + n]
         total ^= total >> np.uint64(31)
-    return np.unique(total * np.uint64(0xC4CEB9FE1A85EC53))
+    return total * np.uint64(0xC4CEB9FE1A85EC53)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
+    """Sorted distinct 64-bit hashes of each text's shingles of ``size`` words, for a block of texts at a time.
+
+    A-Z is lower-cased. A text with fewer words has them all as its one shingle, a text
+    without words has none.
+    """
+    for _, offsets, data in utf8_blocks(texts, _BLOCK_BYTES):
+        start, end, owner = word_spans(data, offsets)
+        words = SpanHash(lower_ascii(data))(start, end)
+        shingles = _combined(words, size) if len(words) >= size else words[:0]
+        edges = np.searchsorted(owner, np.arange(len(offsets)))
+        found = []
+        for at, to in zip(edges[:-1], edges[1:]):
+            one = np.sort(shingles[at:to - size + 1] if to - at >= size else _combined(words[at:to], to - at)[:to - at])
+            found.append(one[np.append(True, one[1:] != one[:-1])[:len(one)]])
+        yield found
 
 
 def _per_text(table: DataFrame, make, schema: str, size: int) -> DataFrame:
-    """Apply ``make(keys, sets)`` to up to 256 rows at a time; the text is the table's last column."""
+    """Apply ``make(keys, sets)`` to a block of rows at a time; the text is the table's last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                *keys, texts = batch.slice(at, 256).columns
-                yield make(keys, [shingles(t.as_py(), size, hashes) for t in texts])
+            *keys, texts = batch.columns
+            at = 0
+            for sets in shingle_sets(texts, size):
+                yield make([key.slice(at, len(sets)) for key in keys], sets)
+                at += len(sets)
 
     return table.mapInArrow(run, schema)
 
@@ -103,9 +105,9 @@ def _frequent(texts: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.n
                                           ["part", "hashes"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, held = _WordHashes(), [], 0
-        for text in itertools.chain.from_iterable(batch.column(1) for batch in batches):
-            waiting.append((shingles(text.as_py(), size, hashes) >> np.uint64(32)).astype(np.uint32))
+        waiting, held = [], 0
+        for sets in itertools.chain.from_iterable(shingle_sets(batch.column(1), size) for batch in batches):
+            waiting.append((np.concatenate(sets) >> np.uint64(32)).astype(np.uint32))
             held += len(waiting[-1])
             if held >= _RANGE:
                 yield pack(waiting)
@@ -128,8 +130,8 @@ def _frequent(texts: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.n
         if kept + n > FREQUENT:
             break
         kept, least = kept + n, level
-    found = counts.where(F.col("level") >= least).toPandas()
-    half, level = found["half"].to_numpy(np.uint64), found["level"].to_numpy(np.int8)
+    found = counts.where(F.col("level") >= least).toArrow()
+    half, level = found["half"].to_numpy().astype(np.uint64), found["level"].to_numpy().astype(np.int8)
     order = np.argsort(half)
     return half[order], level[order]
 
@@ -170,11 +172,10 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     rows = first.union(others).repartition("a", "part").sortWithinPartitions("a", "part", "other")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, leader = _WordHashes(), np.zeros(0, np.uint64)
+        leader = np.zeros(0, np.uint64)
         for batch in batches:
-            found = []
-            for a, _, other, b, text in zip(*batch.columns):
-                one = shingles(text.as_py(), size, hashes)
+            found, sets = [], itertools.chain.from_iterable(shingle_sets(batch.column(4), size))
+            for a, other, b, one in zip(batch.column(0), batch.column(2), batch.column(3), sets):
                 if other.as_py():
                     found.append((a.as_py(), b.as_py(), len(np.intersect1d(leader, one, assume_unique=True))))
                 else:
