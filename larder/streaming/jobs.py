@@ -4,7 +4,7 @@ Sources are read with the file source (``readStream.parquet``) from a landing fo
 new files are picked up as they land and progress is kept in the checkpoint. Stateful
 steps use Spark's state store (streaming aggregation and ``dropDuplicates``) without a
 watermark: a late record still changes the result instead of being dropped. Results leave
-through :class:`CommittedBatchSink`, which makes every micro-batch write idempotent, so a
+through :class:`BatchSink`, which makes every micro-batch write idempotent, so a
 query restarted from its checkpoint neither loses nor repeats a batch.
 """
 
@@ -21,48 +21,31 @@ from larder.functions.timefmt import parse_ts
 from larder.operators.latest import latest_by_key
 from larder.plans import model as m
 from larder.plans.loyalty import transaction_lines
-from larder.plans.warehouse import LOG_TABLES, Warehouse, run_batch
+from larder.plans.layers import LayerStore
+from larder.plans.warehouse import refresh
 from larder.session import checkpoint_root
-from larder.sources.tables import SOURCE_SCHEMAS, Sources
+from larder.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES, Sources
 
-COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType()),
-                              T.StructField("written_at", T.TimestampType())])
+class BatchSink:
+    """An idempotent ``foreachBatch`` sink: a Parquet table with one partition per micro-batch.
 
-
-class CommittedBatchSink:
-    """An idempotent ``foreachBatch`` sink.
-
-    Each micro-batch is written to a fresh folder, then a commit row naming it is written.
-    A batch re-executed after a failure writes a second attempt; readers take one committed
-    attempt per batch id, so the output holds every batch exactly once. Nothing is deleted.
+    A batch that is run again after a failure overwrites its own partition, so the table holds
+    every batch exactly once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root
-        self.schema = schema
+        self.schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("batch_id").parquet(root)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-        marker = self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string").withColumn(
-            "written_at", F.current_timestamp())
-        marker.write.mode("errorifexists").parquet(f"{self.root}/commits/{uuid.uuid4().hex}")
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.root))
 
     def read(self) -> DataFrame:
-        """All committed batches, one attempt per batch id, with a ``batch_id`` column."""
-        try:
-            commits = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                       .parquet(f"{self.root}/commits"))
-            firsts = latest_by_key(commits, ["batch_id"], ["written_at"]).select("path").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            firsts = []
-        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if not firsts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[r["path"] for r in firsts])
+        """The rows of all batches, with their ``batch_id``."""
+        return self.spark.read.schema(self.schema).parquet(self.root)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None,
@@ -109,7 +92,7 @@ def latest_deliveries_stream(deliveries: DataFrame) -> DataFrame:
 def dedup_deliveries(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None,
                      folders: bool = False) -> DataFrame:
     """Run (or resume) the delivery dedup stream and return one row per delivery id."""
-    sink = CommittedBatchSink(spark, f"{root}/out", _schema_of(spark, latest_deliveries_stream,
+    sink = BatchSink(spark, f"{root}/out", _schema_of(spark, latest_deliveries_stream,
                                                               SOURCE_SCHEMAS["delivery_feed"]))
     _run(latest_deliveries_stream(landing_stream(spark, landing_dir, "delivery_feed", files_per_batch, folders)),
          sink.write, f"{root}/checkpoint", "update")
@@ -135,7 +118,7 @@ def order_state_stream(orders: DataFrame) -> DataFrame:
 
 def latest_order_states(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None,
                         folders: bool = False) -> DataFrame:
-    sink = CommittedBatchSink(spark, f"{root}/out", _schema_of(spark, order_state_stream, SOURCE_SCHEMAS["order_docs"]))
+    sink = BatchSink(spark, f"{root}/out", _schema_of(spark, order_state_stream, SOURCE_SCHEMAS["order_docs"]))
     _run(order_state_stream(landing_stream(spark, landing_dir, "order_docs", files_per_batch, folders)),
          sink.write, f"{root}/checkpoint", "update")
     return latest_by_key(sink.read(), ["order_id"], ["update_ts"]).select(*ORDER_STATE_COLUMNS)
@@ -159,7 +142,7 @@ def courier_daily_stream(deliveries: DataFrame) -> DataFrame:
 
 def courier_daily_counts(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None,
                          folders: bool = False) -> DataFrame:
-    sink = CommittedBatchSink(spark, f"{root}/out", _schema_of(spark, courier_daily_stream,
+    sink = BatchSink(spark, f"{root}/out", _schema_of(spark, courier_daily_stream,
                                                               SOURCE_SCHEMAS["delivery_feed"]))
     _run(courier_daily_stream(landing_stream(spark, landing_dir, "delivery_feed", files_per_batch, folders)),
          sink.write, f"{root}/checkpoint", "update")
@@ -177,12 +160,12 @@ def stream_courier_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame
 def bonus_lines_stream(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None,
                        folders: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse the outbox stream into bonus lines; malformed payloads go to a quarantine sink.
-    Returns (lines, quarantine) over every committed micro-batch."""
+    Returns (lines, quarantine) over every micro-batch."""
     outbox_schema = SOURCE_SCHEMAS["bonus_outbox"]
     empty = spark.createDataFrame([], outbox_schema)
-    lines_sink = CommittedBatchSink(spark, f"{root}/lines", transaction_lines(empty).schema)
+    lines_sink = BatchSink(spark, f"{root}/lines", transaction_lines(empty).schema)
     bad_schema = T.StructType([*outbox_schema.fields, T.StructField("reason", T.StringType())])
-    bad_sink = CommittedBatchSink(spark, f"{root}/quarantine", bad_schema)
+    bad_sink = BatchSink(spark, f"{root}/quarantine", bad_schema)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         parsed = m.bonus_transactions(df).select("id", "malformed")
@@ -233,33 +216,33 @@ def unified_source_stream(spark: SparkSession, landing_dir: str, files_per_batch
 def split_sources(df: DataFrame) -> Sources:
     """The per-table rows of a unified micro-batch (tables absent from it are empty)."""
     frames = {}
-    for table in LOG_TABLES:
+    for table in SOURCE_TABLES:
         rows = df.where(F.col("source") == table).select(F.from_json("row", SOURCE_SCHEMAS[table], _ROW_JSON).alias("r"))
         frames[table] = rows.select("r.*")
     return Sources(**frames)
 
 
-def warehouse_streams(spark: SparkSession, landing_dir: str, wh: Warehouse, root: str,
-                      files_per_batch: int | None = None, folders: bool = False) -> Warehouse:
-    """Keep the warehouse current from the sources' streams.
+def warehouse_streams(spark: SparkSession, landing_dir: str, store: LayerStore, root: str,
+                      files_per_batch: int | None = None, folders: bool = False) -> LayerStore:
+    """Keep all layer tables current from the sources' streams.
 
-    Every micro-batch of the unified source stream is applied to the warehouse as one
-    incremental run (stage, recompute affected facts and mart groups, commit). A run is
-    idempotent, so a micro-batch re-executed after a restart adds nothing.
+    Every micro-batch of the unified source stream is applied as one run of the warehouse: rows
+    whose parent has not come are held in the change logs and loaded once it does. A run is
+    idempotent, so a micro-batch executed again after a restart adds nothing.
     """
     def apply(df: DataFrame, batch_id: int) -> None:
-        run_batch(wh, split_sources(df), tables=set(STREAMED_SOURCES))
+        df.persist()
+        refresh(store, split_sources(df), sources=set(STREAMED_SOURCES))
+        df.unpersist()
 
     _run(unified_source_stream(spark, landing_dir, files_per_batch, folders), apply, f"{root}/checkpoint")
-    return wh
+    return store
 
 
 def stream_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly courier ledger kept current by streaming every source into the warehouse."""
     root = _scratch(spark, "warehouse")
-    wh = Warehouse(spark, "streams/" + root.rsplit("/", 1)[-1] + "/tables")
-    warehouse_streams(spark, base_dir, wh, root)
-    return wh.load().tables["dm_courier_ledger"].select(*m.LEDGER_COLUMNS)
+    return warehouse_streams(spark, base_dir, LayerStore(spark, f"{root}/tables").create(), root).read("dm_courier_ledger")
 
 
 def _schema_of(spark: SparkSession, transform, input_schema: T.StructType) -> T.StructType:

@@ -1,17 +1,41 @@
 """Incremental runs, refreshes, held rows and the full load equal a full build."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from larder.plans import cdm, checks
+from larder.operators.conform import conform
+from larder.plans import cdm, checks, model
 from larder.plans import incremental as inc
-from larder.plans import model
-from larder.plans.warehouse import NATURAL_KEYS, RunStopped, Warehouse, run_batch, source_slice
+from larder.plans.layers import LAYERS
+from larder.plans.warehouse import RunStopped, refresh, source_slice
 from larder.sources.tables import Sources, load_sources
 from tests.compare import assert_same_rows
 
+CUT = datetime.datetime(2022, 9, 1)
+
+
+def full_build(src):
+    """Every layer table computed from all rows at once, without any stored state."""
+    states = model.order_states(src.order_docs)
+    loaded = model.loaded_orders(states, src.user_docs, src.restaurant_docs)
+    sales = model.product_sales_with_orders(loaded, src.restaurant_docs, src.bonus_outbox)
+    tables = inc.build_layers(src, states, loaded, sales)
+    tables["dm_settlement_report"] = model.settlement_report(sales, tables["dm_restaurants"].drop("id"))
+    tables["dm_courier_ledger"] = model.courier_ledger(tables["fct_order_delivery"], tables["dm_couriers"])
+    return {n: [tuple(r) for r in tables[n].select(*LAYERS[n].struct.names).collect()] for n in LAYERS}
+
+
+def stored_rows(store):
+    return {n: [tuple(r) for r in store.read(n).collect()] for n in LAYERS}
+
+
+def assert_same_tables(found, want):
+    for name in LAYERS:
+        assert sorted(found[name], key=str) == sorted(want[name], key=str), name
+
 
 def test_ledger_refresh_equals_full_build(spark, sf001):
     assert_same_rows(inc.ledger_incremental_refresh(spark, sf001), sf001, cdm.COURIER_LEDGER_SQL)
@@ -21,10 +45,6 @@ def test_settlement_refresh_equals_full_build(spark, odd):
     assert_same_rows(inc.settlement_incremental_refresh(spark, odd), odd, cdm.SETTLEMENT_REPORT_SQL)
 
 
-def test_scheduled_runs_with_stop_and_replay(spark, odd):
-    assert_same_rows(inc.incremental_warehouse_run(spark, odd), odd, cdm.COURIER_LEDGER_SQL)
-
-
 def test_pending_deliveries(spark, odd):
     assert_same_rows(inc.late_arrival_pending(spark, odd), odd, inc.LATE_ARRIVAL_PENDING_SQL)
 
@@ -33,33 +53,68 @@ def test_full_load_counts(spark, sf001):
     assert_same_rows(inc.warehouse_full_load(spark, sf001), sf001, inc.WAREHOUSE_FULL_LOAD_SQL)
 
 
-def test_stopped_run_leaves_previous_state(spark, sf001):
-    src = load_sources(spark, sf001)
-    wh = Warehouse(spark, "stopped-run-test")
-    cut = datetime.datetime(2022, 6, 1)
-    first = run_batch(wh, source_slice(src, None, cut, first=True))
+def test_refresh_of_all_layers(spark, odd):
+    """The report of a run equals the difference of two full builds."""
+    src = load_sources(spark, odd)
+    before, after = full_build(source_slice(src, None, CUT, first=True)), full_build(src)
+    want = {}
+    for name, layer in LAYERS.items():
+        at = [layer.struct.names.index(k) for k in layer.keys]
+        old, new = ({tuple(r[i] for i in at): r for r in rows[name]} for rows in (before, after))
+        want[name] = (len(old), len(new.keys() - old.keys()), sum(old[k] != new[k] for k in old.keys() & new.keys()), len(old.keys() - new.keys()), len(new))
+    assert {r[0]: tuple(r[1:]) for r in inc.refresh_all_layers(spark, odd, CUT).collect()} == want
+
+
+@pytest.mark.parametrize("table", ["dm_settlement_report", "dm_orders", "log_order_docs", "job_cursors"])
+def test_stopped_and_repeated_runs(spark, odd, table):
+    """Wherever a run stops, the next one makes every table whole; late rows are loaded; then nothing changes."""
+    src = load_sources(spark, odd)
+    store = inc.new_store(spark, "stopped-run-test")
+    refresh(store, source_slice(src, CUT, None, first=True))  # the newer rows come first
     with pytest.raises(RunStopped):
-        run_batch(wh, source_slice(src, cut, None, first=False), stop_before_commit=True)
-    again = wh.load()
-    assert again.version == first.version and again.cursors == first.cursors
+        refresh(store, src, stop_before=table)
+    refresh(store, src)
+    assert_same_tables(stored_rows(store), full_build(src))
+    assert all(not any(counts.values()) for counts in refresh(store, src).values())
 
 
-def test_reconcile_settlement_passes(spark, odd):
-    r = checks.reconcile_settlement(spark, odd).collect()
-    assert len(r) == 1 and r[0]["test_result"] and r[0]["unmatched_rows"] == 0
+def _files(store, name):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(f"{store.root}/{name}") for f in files if f.endswith(".parquet")}
 
 
-def test_compaction_keeps_rows_and_results(spark, sf001):
+def test_unchanged_rows_rewrite_nothing(spark, sf001):
     src = load_sources(spark, sf001)
-    wh = Warehouse(spark, "compaction-test")
-    cuts = [datetime.datetime(2022, m, 1) for m in (3, 6, 9)]
-    start = None
-    for i, end in enumerate([*cuts, None]):
-        state = run_batch(wh, source_slice(src, start, end, first=(i == 0)), max_log_folders=2)
-        start = end
-    assert all(len(state.paths[n]) <= 3 for n in ("order_docs", "delivery_feed", "courier_feed"))
-    assert state.tables["order_docs"].count() == src.order_docs.dropDuplicates(["_id", "update_ts"]).count()
-    assert_same_rows(state.tables["dm_courier_ledger"], sf001, cdm.COURIER_LEDGER_SQL)
+    store = inc.new_store(spark, "unchanged-pull-test")
+    refresh(store, src)
+    names = ("fct_order_delivery", "dm_courier_ledger", "dm_settlement_report", "dm_restaurants", "dm_products")
+    before = {n: _files(store, n) for n in names}
+    later = datetime.datetime(2030, 1, 1)
+    nothing = source_slice(src, later, None, first=False)
+    one = src.restaurant_docs.orderBy("_id").limit(1).withColumn("update_ts", F.lit("2030-01-01 00:00:00"))
+    again = Sources(**{n: getattr(nothing, n) for n in ("order_docs", "bonus_users", "bonus_outbox", "delivery_feed")} | {
+        "bonus_ranks": src.bonus_ranks.withColumn("name", F.lit("renamed")), "restaurant_docs": one,
+        "courier_feed": store.read("dm_couriers").selectExpr("courier_id _id", "courier_name name", "timestamp_ntz'2030-01-01' pulled_at"),
+        "user_docs": src.user_docs.dropDuplicates(["_id"]).withColumn("update_ts", F.lit("2030-01-01 00:00:00"))})
+    refresh(store, again)
+    after = {n: _files(store, n) for n in names}
+    assert all(after[n] == before[n] for n in names[:3])  # no month was written again
+    buckets = {n: {os.path.dirname(f) for f in before[n] ^ after[n]} for n in names[3:]}
+    assert all(len(b) == 1 for b in buckets.values())  # only the changed restaurant's history
+    assert {r["name"] for r in store.read("stg_bonus_ranks").collect()} == {"renamed"}
+
+
+def test_drifted_rows_stop_the_write(spark):
+    table = LAYERS["dm_couriers"].struct
+    for rows in ([(None, "a")], [("x", "a"), (None, None)]):
+        with pytest.raises(Exception, match="null in required column courier_id"):
+            conform(spark.createDataFrame(rows, "courier_id string, courier_name string"), table).collect()
+    with pytest.raises(ValueError, match="courier_name is missing"):
+        conform(spark.createDataFrame([("x",)], "courier_id string"), table)
+
+
+def test_reconcile_settlement_passes(spark, odd):
+    r = checks.reconcile_settlement(spark, odd).collect()
+    assert len(r) == 1 and r[0]["test_result"] and r[0]["unmatched_rows"] == 0
 
 
 @pytest.mark.parametrize("step", ["order_states", "latest_bonus_events"])
@@ -67,38 +122,3 @@ def test_reconcile_settlement_notices_a_wrong_model(spark, sf001, monkeypatch, s
     right = getattr(model, step)
     monkeypatch.setattr(model, step, lambda df: right(df.where(F.xxhash64(df.columns[0]) % 5 != 0)))
     assert not checks.reconcile_settlement(spark, sf001).first()["test_result"]
-
-
-def test_unchanged_pulls_and_documents_affect_no_order(spark, sf001):
-    src = load_sources(spark, sf001)
-    wh = Warehouse(spark, "unchanged-pull-test")
-    before = run_batch(wh, src)
-    later = F.lit(datetime.datetime(2030, 1, 1))
-    names = before.tables["dm_courier_ledger"].select(F.col("courier_id").alias("_id"), F.col("courier_name").alias("name")).distinct()
-    nothing = source_slice(src, datetime.datetime(2030, 1, 1), None, first=False)
-    again = Sources(**{n: getattr(nothing, n) for n in NATURAL_KEYS} | {
-        "bonus_ranks": src.bonus_ranks.withColumn("name", F.lit("renamed")),
-        "courier_feed": names.withColumn("pulled_at", later.cast("timestamp")).select(*src.courier_feed.columns),
-        "user_docs": src.user_docs.dropDuplicates(["_id"]).withColumn("update_ts", F.lit("2030-01-01 00:00:00"))})
-    after = run_batch(wh, again)
-    for name in ("fct_order_delivery", "settlement_orders", "dm_courier_ledger", "dm_settlement_report"):
-        assert sorted(after.paths[name]) == sorted(before.paths[name])  # no month was written again
-    ranks = after.tables["bonus_ranks"].collect()
-    assert len(ranks) == src.bonus_ranks.select("id").distinct().count() and {r["name"] for r in ranks} == {"renamed"}
-
-
-def test_overlapping_runs_keep_both_batches(spark, sf001, monkeypatch):
-    src = load_sources(spark, sf001)
-    cut = datetime.datetime(2022, 6, 1)
-    slow, quick = Warehouse(spark, "overlap-test"), Warehouse(spark, "overlap-test")
-    commit = slow.record_commit
-
-    def overtaken(*args):
-        monkeypatch.setattr(slow, "record_commit", commit)
-        run_batch(quick, source_slice(src, cut, None, first=False))
-        return commit(*args)
-
-    monkeypatch.setattr(slow, "record_commit", overtaken)
-    state = run_batch(slow, source_slice(src, None, cut, first=True))
-    assert state.version == 2
-    assert_same_rows(state.tables["dm_courier_ledger"], sf001, cdm.COURIER_LEDGER_SQL)
