@@ -65,3 +65,30 @@ def with_global_position(df: DataFrame, order_by: Sequence[str], position: str =
     return (ordered.join(F.broadcast(offsets), "__pid")
             .withColumn(position, (F.col("__off") + local).cast("bigint"))
             .drop("__pid", "__mid", "__off"))
+
+
+class SortedPages:
+    """Rows sorted once into ranges of known size, so that any page reads only its own ranges.
+
+    The ranges are written under ``spark.checkpoint.dir``, and the index holds one row count for
+    each. A deep page then costs as much as the first one.
+    """
+
+    def __init__(self, df: DataFrame, order_by: Sequence[str], ranges: int = 64):
+        self.order = list(order_by)
+        self.path = f"{checkpoint_root(df.sparkSession)}/larder/pages/{uuid.uuid4().hex}"
+        ranged = df.repartitionByRange(ranges, *self.order).withColumn("__range", F.spark_partition_id())
+        ranged.write.partitionBy("__range").parquet(self.path)
+        self.rows = df.sparkSession.read.schema(ranged.schema).parquet(self.path)
+        self.sizes = sorted((r[0], r[1]) for r in self.rows.groupBy("__range").count().collect())
+
+    def page(self, skip: int, n: int, position: str = "position") -> DataFrame:
+        """Rows ``skip`` .. ``skip + n - 1`` (0-based) with their position."""
+        before, first, chosen = 0, 0, []
+        for part, size in self.sizes:
+            if before < skip + n and before + size > skip:
+                first = first if chosen else before
+                chosen.append(part)
+            before += size
+        page = offset_page(self.rows.where(F.col("__range").isin(chosen)), self.order, skip - first, n, position)
+        return page.withColumn(position, F.col(position) + first).drop("__range")

@@ -129,16 +129,13 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_content(df: DataFrame, table_name: str, content: list[str]) -> DataFrame:
     """Rows whose content repeats that of a smaller id: (table_name, id, original_id).
 
-    Contents are first reduced to their smallest id and count (a partial aggregation, so a
-    content repeated by a third of all rows costs one row per task); only repeated contents
-    are joined back to their rows.
+    Contents are compared by their SHA-256, so no payload text is shuffled. They are first
+    reduced to their smallest id and count (a partial aggregation, so a content repeated by a
+    third of all rows costs one row per task); only repeated ones are joined back to their rows.
     """
-    firsts = (df.groupBy(*content).agg(F.min("id").alias("original_id"), F.count(F.lit(1)).alias("__n"))
-              .where(F.col("__n") > 1).drop("__n"))
-    joined = df.join(firsts, [df[c].eqNullSafe(firsts[c]) for c in content], "inner")
-    return joined.where(df["id"] > F.col("original_id")).select(
-        F.lit(table_name).alias("table_name"), df["id"].cast("bigint").alias("id"),
-        F.col("original_id").cast("bigint").alias("original_id"))
+    rows = df.select(F.col("id").cast("bigint").alias("id"), F.sha2(F.to_json(F.struct(*content)), 256).alias("digest"))
+    firsts = rows.groupBy("digest").agg(F.min("id").alias("original_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return rows.join(firsts, "digest").where("id > original_id").select(F.lit(table_name).alias("table_name"), "id", "original_id")
 
 
 def check_duplicate_content(spark: SparkSession, base_dir: str) -> DataFrame:

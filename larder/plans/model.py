@@ -295,8 +295,8 @@ LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_m
                   "courier_tips_sum", "courier_reward_sum"]
 
 
-def courier_month_totals(facts: DataFrame, floor: str = "month") -> DataFrame:
-    """Per (courier, year, month of the order): count, order total, rating sum and tips.
+def courier_month_totals(facts: DataFrame, floor: str = "month", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (courier, year, month of the order) and ``by``: count, order total, rating sum and tips.
 
     With ``floor='order'`` also sums, for every tier, ``max(order_sum x percent, minimum)``
     over the month's orders, so the per-order payout needs no second pass over the facts.
@@ -312,10 +312,10 @@ def courier_month_totals(facts: DataFrame, floor: str = "month") -> DataFrame:
         raise ValueError("floor must be 'month' or 'order'")
     return (facts.withColumn("settlement_year", F.year("order_ts").cast("smallint"))
             .withColumn("settlement_month", F.month("order_ts").cast("smallint"))
-            .groupBy("courier_id", "settlement_year", "settlement_month").agg(*aggs))
+            .groupBy("courier_id", "settlement_year", "settlement_month", *by).agg(*aggs))
 
 
-def courier_ledger_from_totals(totals: DataFrame, couriers: DataFrame, floor: str = "month") -> DataFrame:
+def courier_ledger_from_totals(totals: DataFrame, couriers: DataFrame, floor: str = "month", by: tuple[str, ...] = ()) -> DataFrame:
     """Apply the rating tier and minimum payout to monthly totals and name the courier."""
     tier = rating_tier(F.col("rate_sum"), F.col("orders_count"))
     if floor == "month":
@@ -326,7 +326,7 @@ def courier_ledger_from_totals(totals: DataFrame, couriers: DataFrame, floor: st
             payout = F.when(tier == i, F.col(f"per_order_{i}")).otherwise(payout)
     reward = payout + F.col("tips") * dec(COURIER_TIP_SHARE)
     out = totals.select(
-        "courier_id", "settlement_year", "settlement_month",
+        "courier_id", "settlement_year", "settlement_month", *by,
         F.col("orders_count").cast("bigint").alias("orders_count"),
         to_money(F.col("total")).alias("orders_total_sum"),
         rounded_mean(F.col("rate_sum"), F.col("orders_count")).alias("rate_avg"),
@@ -334,16 +334,17 @@ def courier_ledger_from_totals(totals: DataFrame, couriers: DataFrame, floor: st
         to_money(payout).alias("courier_order_sum"),
         to_money(F.col("tips")).alias("courier_tips_sum"),
         to_money(reward).alias("courier_reward_sum"))
-    return out.join(couriers, "courier_id", "inner").select(*LEDGER_COLUMNS)
+    return out.join(couriers, "courier_id", "inner").select(*LEDGER_COLUMNS, *by)
 
 
-def courier_ledger(facts: DataFrame, couriers: DataFrame, floor: str = "month") -> DataFrame:
+def courier_ledger(facts: DataFrame, couriers: DataFrame, floor: str = "month", by: tuple[str, ...] = ()) -> DataFrame:
     """Courier ledger: what each courier is owed per month of the order date.
 
     ``floor='month'`` applies the tier's minimum to the monthly total; ``'order'`` applies
-    it to each order, with the tier from the monthly mean rating.
+    it to each order, with the tier from the monthly mean rating. Facts that differ in the
+    ``by`` columns have ledgers of their own.
     """
-    return courier_ledger_from_totals(courier_month_totals(facts, floor), couriers, floor)
+    return courier_ledger_from_totals(courier_month_totals(facts, floor, by), couriers, floor, by)
 
 
 SETTLEMENT_MEASURES = ["orders_count", "orders_total_sum", "orders_bonus_payment_sum",

@@ -8,15 +8,17 @@ one, so replays, late arrivals and any split of the input into batches give the
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.timefmt import TIMESTAMP_PATTERN, format_ts, parse_ts
 from larder.operators.latest import latest_by_key
-from larder.operators.paging import keyset_page, offset_page, since_cursor, with_global_position
+from larder.operators.paging import SortedPages, keyset_page, offset_page, since_cursor, with_global_position
 from larder.operators.upsert import upsert_by_key, upsert_latest
+from larder.session import checkpoint_root
 from larder.sources.tables import load_sources
 
 ENVELOPE_COLUMNS = ["object_id", "object_value", "update_ts"]
@@ -171,11 +173,14 @@ def scan_documents_since(spark: SparkSession, base_dir: str, cursor: str = DEFAU
 
 
 def offset_page_documents(spark: SparkSession, base_dir: str, skip: int = 0, n: int = 513) -> DataFrame:
-    """One page of distinct order versions sorted by (update time, id)."""
+    """One page of distinct order versions sorted by (update time, id).
+
+    The first page is a top-n read; a later one sorts the versions into ranges and reads its own.
+    """
     v = (load_sources(spark, base_dir).order_docs.dropDuplicates(["_id", "update_ts"])
          .select("_id", parse_ts("update_ts").alias("update_ts"), "final_status"))
-    return offset_page(v, [F.col("update_ts").asc(), F.col("_id").asc()], skip, n).select(
-        "position", "_id", "update_ts", "final_status")
+    page = SortedPages(v, ["update_ts", "_id"]).page(skip, n) if skip else offset_page(v, ["update_ts", "_id"], 0, n)
+    return page.select("position", "_id", "update_ts", "final_status")
 
 
 # --------------------------------------------------------------------------- API snapshots
@@ -277,16 +282,26 @@ def delivery_reasons(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def split_delivery_records(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records, rejected records with reasons) for writing onward and to quarantine."""
+def write_checked_records(feed: DataFrame, root: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Write the feed split by validity in one pass over it.
+
+    Returns the valid records, the rejected ones with their reasons (the quarantine) and how
+    many of each were written.
+    """
+    seen = Observation("checked_records")
     checked = delivery_reasons(feed)
-    return checked.where("valid").drop("reasons", "valid"), checked.where(~F.col("valid")).drop("valid")
+    checked.observe(seen, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).write.partitionBy("valid").parquet(root)
+    written = feed.sparkSession.read.schema(checked.schema).parquet(root)
+    return written.where("valid").drop("reasons", "valid"), written.where(~F.col("valid")).drop("valid"), seen.get
 
 
 def validate_delivery_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every delivery feed record with its validity and the reasons it fails."""
-    checked = delivery_reasons(load_sources(spark, base_dir).delivery_feed)
-    return checked.select("delivery_id", "pulled_at", "valid", "reasons")
+    """Every delivery feed record with its validity and the reasons it fails, written for the
+    loads that follow (valid) and to the quarantine (rejected)."""
+    root = f"{checkpoint_root(spark)}/larder/deliveries-{uuid.uuid4().hex}"
+    valid, rejected, _ = write_checked_records(load_sources(spark, base_dir).delivery_feed, root)
+    fine = valid.select("delivery_id", "pulled_at", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
+    return fine.union(rejected.select("delivery_id", "pulled_at", F.lit(False), "reasons"))
 
 
 

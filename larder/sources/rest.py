@@ -7,6 +7,11 @@ With ``from`` and ``to`` options (an endpoint filtering on a half-open time rang
 ``[from, to)``), the range is cut into one slice per partition and each slice is paged on
 its own, sorted by id, so records sharing a timestamp never straddle a page edge unseen.
 
+``spark.readStream.format("paged_api")`` follows such a time-range endpoint: ``time_field`` names the
+records' time, and the stream's offset is the latest time seen. Each micro-batch reads the half-open
+range from the last offset to the newest one, so a stream restarted from its checkpoint goes on where
+it stopped. Records of the very latest second come once a later record exists.
+
 Options:
 
 * ``url`` (required), ``page_size`` (default 50), ``partitions`` (default 4),
@@ -31,7 +36,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import DataType, DecimalType, FractionalType, StructType
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -125,6 +130,31 @@ class PagedApiReader(DataSourceReader):
             page += partition.stride
 
 
+class PagedApiStreamReader(DataSourceStreamReader):
+    """Follows a time-range endpoint; its offsets are ``{"time": "YYYY-MM-DD HH:MM:SS"}``."""
+
+    def __init__(self, options: dict, schema: StructType):
+        self.options = dict(options)
+        self.reader = PagedApiReader(self.options, schema)
+
+    def initialOffset(self) -> dict:
+        return {"time": self.options["from"]}
+
+    def latestOffset(self) -> dict:
+        fetch = with_retries(_load_fetcher(self.options.get("fetcher")), int(self.options.get("attempts", 5)))
+        field = self.options["time_field"]
+        params = dict(json.loads(self.options.get("params", "{}")), sort_field=field, sort_direction="desc", limit=1, offset=0)
+        params["from"] = self.options["from"]
+        newest = fetch(self.options["url"], params, json.loads(self.options.get("headers", "{}")))
+        return {"time": max(self.options["from"], str(newest[0][field])[:19]) if newest else self.options["from"]}
+
+    def partitions(self, start: dict, end: dict):
+        return [PagedApiPartition(0, 1, w) for w in time_slices(start["time"], end["time"], self.reader.n)]
+
+    def read(self, partition: PagedApiPartition):
+        return self.reader.read(partition)
+
+
 class PagedApiDataSource(DataSource):
     """Register with ``spark.dataSource.register(PagedApiDataSource)``."""
 
@@ -137,3 +167,6 @@ class PagedApiDataSource(DataSource):
 
     def reader(self, schema: StructType) -> PagedApiReader:
         return PagedApiReader(self.options, schema)
+
+    def streamReader(self, schema: StructType) -> PagedApiStreamReader:
+        return PagedApiStreamReader(self.options, schema)

@@ -33,3 +33,10 @@ def unsteady(url, params, headers):
         FAILURES.append(1)
         raise ConnectionError("made-up failure")
     return [] if int(params["offset"]) else [{"id": "a", "sum": Decimal("12.35")}, {"id": "b", "sum": 7}, {"id": "c"}]
+
+
+def growing(url, params, headers):
+    """The deliveries that exist so far, up to the time in ``upto``."""
+    rows = [r for r in DELIVERIES if params["from"] <= r["delivery_ts"] < (params.get("to") or "9") and r["delivery_ts"] <= params["upto"]]
+    rows.sort(key=lambda r: r[params["sort_field"]], reverse=params["sort_direction"] == "desc")
+    return rows[int(params["offset"]):int(params["offset"]) + int(params["limit"])]

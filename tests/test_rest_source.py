@@ -1,5 +1,6 @@
 """The paged REST reader loses and repeats nothing, by pages or by time slices."""
 
+import json
 from decimal import Decimal
 
 from larder.sources.rest import PagedApiDataSource, time_slices
@@ -48,3 +49,21 @@ def test_exact_amounts_after_failed_requests(spark):
     df = (spark.read.format("paged_api").schema("id string, sum decimal(14,2)").option("partitions", 1)
           .option("url", "http://api.invalid/sums").option("fetcher", "tests.fake_api:unsteady").load())
     assert {r["id"]: r["sum"] for r in df.collect()} == {"a": Decimal("12.35"), "b": Decimal("7.00"), "c": None}
+
+
+def test_restarted_stream_reads_each_record_once(spark, tmp_path):
+    spark.dataSource.register(PagedApiDataSource)
+
+    def follow(upto):
+        stream = (spark.readStream.format("paged_api").schema("delivery_id string, delivery_ts string")
+                  .option("url", "http://api.invalid/deliveries").option("partitions", 3).option("time_field", "delivery_ts").option("sort_field", "delivery_id")
+                  .option("from", "2023-01-01 00:00:00").option("params", json.dumps({"upto": upto}))
+                  .option("fetcher", "tests.fake_api:growing").load())
+        query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).start(str(tmp_path / "out"))
+        query.processAllAvailable()
+        query.stop()
+        return sorted(r["delivery_id"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    for upto in ("2023-01-01 05:12:00", "2023-01-01 05:12:00", "2023-01-01 10:24:00", "2023-01-02 00:00:00"):
+        latest = max(r["delivery_ts"] for r in fake_api.DELIVERIES if r["delivery_ts"] <= upto)
+        assert follow(upto) == sorted(r["delivery_id"] for r in fake_api.DELIVERIES if r["delivery_ts"] < latest)

@@ -124,6 +124,11 @@ def test_offset_pages_cover_ties(spark):
     for skip in range(0, 50, 7):
         got += [r["_id"] for r in st.offset_page(df, ["update_ts", "_id"], skip, 7).collect()]
     assert got == sorted(got) and len(got) == 45
+    pages = st.SortedPages(df, ["update_ts", "_id"], ranges=6)
+    for skip in (0, 1, 28, 43, 45, 90):
+        page = pages.page(skip, 7)
+        assert [(r["position"], r["_id"]) for r in page.collect()] == [(i, got[i]) for i in range(skip, min(45, skip + 7))]
+        assert len(page.inputFiles()) <= 6
 
 
 def test_high_water_marks_keep_cursor_on_empty_batch(spark, sf001):
@@ -144,7 +149,9 @@ def test_adjacent_windows_partition_deliveries(spark, sf001):
     assert len(ids) == len(set(ids)) == feed.select("delivery_id").distinct().count()
 
 
-def test_validation_splits(spark, odd):
-    valid, rejected = st.split_delivery_records(load_sources(spark, odd).delivery_feed)
-    assert valid.count() + rejected.count() == load_sources(spark, odd).delivery_feed.count()
+def test_validation_splits(spark, odd, tmp_path):
+    feed = load_sources(spark, odd).delivery_feed
+    valid, rejected, written = st.write_checked_records(feed, str(tmp_path / "checked"))
+    assert written == {"valid": valid.count(), "rejected": rejected.count()} and sum(written.values()) == feed.count()
+    assert valid.columns == feed.columns and rejected.columns == [*feed.columns, "reasons"]
     assert rejected.where("size(reasons) = 0").count() == 0
