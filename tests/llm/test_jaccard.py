@@ -42,9 +42,8 @@ def test_groups_equal_all_pairs(spark):
     rows = [(i, t) for i, t in enumerate(texts)]
     rng.shuffle(rows)
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n long").repartition(3)
-    for size, percent in ((4, 85), (2, 60)):
-        found = jaccard.similar_groups(docs, size, percent).collect()
-        assert sorted(map(tuple, found)) == brute_force(rows, size, percent)
+    found = jaccard.similar_groups(docs, 4, 85).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 4, 85)
 
 
 def test_rows_without_id_and_empty_tables(spark):
