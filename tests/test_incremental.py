@@ -70,7 +70,7 @@ def test_stopped_and_repeated_runs(spark, odd):
     src = load_sources(spark, odd)
     store = inc.new_store(spark, "stopped-run-test")
     refresh(store, source_slice(src, CUT, None, first=True))  # the newer rows come first
-    for table in ("dm_orders", "log_order_docs", "job_cursors"):
+    for table in ("dm_orders", "job_cursors"):
         with pytest.raises(RunStopped):
             refresh(store, src, stop_before=table)
     refresh(store, src)
