@@ -146,16 +146,17 @@ class LanguageModel:
         return np.stack([np.bincount(words.text, scores[words.number, i], len(offsets) - 1) for i in range(len(self.languages))], axis=1)
 
 
-def train(labelled: DataFrame, model_file: str, rows_per_language: int = 500) -> LanguageModel:
+def train(labelled: DataFrame, model_file: str, rows_per_language: int = 500) -> LanguageModel | None:
     """Fit on about ``rows_per_language`` texts of each language in ``labelled(text, lang)``.
 
     Rows are taken by a hash of the text, so the sample spreads over the whole table; rows with
     a null text or language are left out. Only the sample's word counts reach the driver.
+    Without any such row there is no model (None).
     """
     labelled = labelled.where("text is not null and lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
     rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not rows:
-        raise ValueError("no labelled texts to learn from")
+        return None
     share = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, rows_per_language / n))))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
 
@@ -177,12 +178,14 @@ def train(labelled: DataFrame, model_file: str, rows_per_language: int = 500) ->
     return LanguageModel.fit(words, vocabulary(model_file))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the chosen language's share of the total probability.
 
     Only ``text`` is looked at. Null texts and texts without a letter get ``und`` and score 0.
-    Columns named ``lang_pred`` or ``score`` are replaced.
+    Columns named ``lang_pred`` or ``score`` are replaced. Without a model every text gets ``und``.
     """
+    if model is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
 

@@ -97,6 +97,12 @@ def test_languages_of_held_out_texts(docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_without_anything_to_learn(docs, empty):
+    assert language.identify(empty, language.train(empty, MODEL)).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.lang_pred for r in language.identify(docs, language.train(unlabelled, MODEL)).collect()} == {"und"}
+
+
 def test_pieces_equal_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for r in pieces.decode(pieces.encode(docs, MODEL), MODEL).collect():
