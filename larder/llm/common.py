@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from larder.session import checkpoint_root
 
 #: Bytes of text that one vectorised step works on; bounds a worker's memory whatever a batch holds.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ ORDER = 6
 #: Times that a pair must occur to have an arc. Spelling is learned from words that occur less often.
 KNOWN_AFTER = 3
 #: Most words, and most pairs, whose arcs go to every task; the texts' other ones are joined with the stored arcs.
-CACHED = 1 << 18
+CACHED = 1 << 16
 #: The filter of the other pairs has 64 times two to this power bits.
 _FILTER_BITS = 19
 #: Tokens or symbols counted at a time.

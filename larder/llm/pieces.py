@@ -14,12 +14,28 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
+#: About how many bytes of encoded words, and of token pairs, a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 24 << 20
+#: What a remembered entry takes beside its text and ids.
+_ENTRY_BYTES = 200
 
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
+class Remembered(dict):
+    """Results by key, forgotten together once they take more than ``REMEMBERED_BYTES``."""
+
+    _left = REMEMBERED_BYTES
+
+    def keep(self, key, value, size: int):
+        self._left -= size + _ENTRY_BYTES
+        if self._left < 0:
+            self.clear()
+            self._left = REMEMBERED_BYTES - size - _ENTRY_BYTES
+        self[key] = value
+        return value
+
+
 class PieceTokenizer:
     """Encodes as sentencepiece does for BPE models with identity normalisation and byte fallback.
 
@@ -57,8 +73,8 @@ class PieceTokenizer:
         alone = "".join(c for c in "\n\r\t" if not any(c in piece for piece in self._packed if len(piece) > 1))
         # no piece has a space after another character, so words with the spaces before them are encoded apart
         self._words = re.compile(f" *[^ {alone}]+| +|[{alone}]" if alone else " *[^ ]+| +")
-        self._pairs: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, bytes] = {}
+        self._pairs = Remembered()
+        self._known = Remembered()
 
     def merge(self, text: str) -> list[str]:
         """BPE by its definition: join the best-ranked neighbours, leftmost first, until none can be joined."""
@@ -88,9 +104,7 @@ class PieceTokenizer:
     def _fit(self, left: str, right: str) -> bool:
         fits = self._pairs.get((left, right))
         if fits is None:
-            if len(self._pairs) > REMEMBERED:
-                self._pairs.clear()
-            fits = self._pairs[left, right] = self.merge(left + right) == [left, right]
+            fits = self._pairs.keep((left, right), self.merge(left + right) == [left, right], len(left) + len(right))
         return fits
 
     def cover(self, word: str) -> list[str]:
@@ -121,12 +135,15 @@ class PieceTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text between the begin and end ids, as little-endian unsigned 32-bit integers."""
-        words = self._words.findall(" " + text.replace("▁", " ")) if text else []
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        for word in set(words).difference(self._known):
-            self._known[word] = self._word_ids(word)
-        return b"".join([np.uint32(self.begin).tobytes(), *map(self._known.__getitem__, words), np.uint32(self.end).tobytes()])
+        ids = [np.uint32(self.begin).tobytes()]
+        for match in self._words.finditer(" " + text.replace("▁", " ")) if text else ():
+            word = match[0]
+            known = self._known.get(word)
+            if known is None:
+                known = self._word_ids(word)
+                self._known.keep(word, known, 4 * len(word) + len(known))
+            ids.append(known)
+        return b"".join([*ids, np.uint32(self.end).tobytes()])
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; bytes that are not UTF-8 become replacement characters."""
