@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 #: Longest piece and longest word in bytes; longer words are cut, and the parts scored apart.
 PIECE_BYTES, WORD_BYTES = 16, 24
 #: Words whose scores a worker remembers from one block of texts to the next.
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 1 << 18
 _ROUNDS = 4
 
 
