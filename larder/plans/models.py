@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.timefmt import minutes_between, parse_ts
@@ -30,19 +30,30 @@ SEED = 7
 SMOOTHING_ROWS = 20
 
 
-def mean_encode(train: DataFrame, frames: list[DataFrame], key: str, label: str, name: str) -> list[DataFrame]:
-    """Add ``name`` = the smoothed mean of ``label`` per ``key`` in ``train`` to each frame.
+# Parts of the training rows; a row's means are taken over the other parts.
+FOLDS = 5
+
+
+def mean_encode(train: DataFrame, others: list[DataFrame], key: str, label: str, name: str) -> list[DataFrame]:
+    """Add ``name`` = the smoothed mean of ``label`` per ``key`` in ``train`` to ``train`` and each of ``others``.
 
     Ids of couriers and restaurants are encoded by what they did in the training window
     instead of one-hot: one grouped aggregate (partial, so a hot key costs one row per
-    task), joined back to each frame; unseen keys get the overall mean. The feature width
-    stays fixed whatever the number of distinct ids.
+    task), joined back to each frame; unseen keys get the overall mean. A training row gets the
+    mean over the other folds, so its own label is never among its features.
     """
     prior = train.agg(F.avg(label)).first()[0] or 0.0
-    k = float(SMOOTHING_ROWS)
-    stats = train.groupBy(key).agg(F.sum(label).alias("__s"), F.count(F.lit(1)).alias("__n"))
-    enc = stats.select(key, ((F.col("__s") + F.lit(prior * k)) / (F.col("__n") + F.lit(k))).alias(name))
-    return [f.join(enc, key, "left").fillna({name: prior}) for f in frames]
+
+    def smoothed(total, rows):
+        return ((total + F.lit(prior * SMOOTHING_ROWS)) / (rows + F.lit(float(SMOOTHING_ROWS)))).alias(name)
+
+    folded = train.withColumn("__fold", F.pmod(F.xxhash64(*train.columns), F.lit(FOLDS)))
+    stats = folded.groupBy(key, "__fold").agg(F.sum(label).alias("__s"), F.count(F.lit(1)).alias("__n"))
+    whole = stats.groupBy(key).agg(F.sum("__s").alias("__all"), F.sum("__n").alias("__rows"))
+    apart = stats.join(whole, key).select(key, "__fold", smoothed(F.col("__all") - F.col("__s"), F.col("__rows") - F.col("__n")))
+    encoded = whole.select(key, smoothed(F.col("__all"), F.col("__rows")))
+    return [folded.join(apart, [key, "__fold"], "left").drop("__fold").fillna({name: prior}),
+            *[f.join(encoded, key, "left").fillna({name: prior}) for f in others]]
 
 
 def time_cut(df: DataFrame, ts: str, share: float = TRAIN_SHARE):
@@ -82,8 +93,8 @@ def rating_pipeline() -> Pipeline:
 
 def fit_rating_model(features: DataFrame):
     train, test = _split(features, "order_time")
-    train, test = mean_encode(train, [train, test], "courier_id", "rate", "courier_rate")
-    train, test = mean_encode(train, [train, test], "restaurant_id", "rate", "restaurant_rate")
+    train, test = mean_encode(train, [test], "courier_id", "rate", "courier_rate")
+    train, test = mean_encode(train, [test], "restaurant_id", "rate", "restaurant_rate")
     fitted = rating_pipeline().fit(train)
     scored = fitted.transform(test).withColumn("predicted_rate", F.least(F.lit(5.0), F.greatest(F.lit(1.0), "raw_prediction")))
     return fitted, train, scored
@@ -98,27 +109,27 @@ def delivery_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- cancellation
 
 def order_features(src: Sources) -> DataFrame:
-    """One row per order state: restaurant, hour, basket size and value, the user's other
-    finished orders and cancellations, and the label (CANCELLED) for finished orders.
+    """One row per order state: restaurant, hour, basket size and value, how many orders of the
+    user had ended, and how many in cancellation, before the day of this one, and the label
+    (CANCELLED) for finished orders.
 
-    The user history is a grouped count joined back (partial aggregation, no per-user
-    window), so a user with a huge share of orders does not land in one task.
+    The history is summed by user and day first, so the running totals of a user with a huge
+    share of orders pass over one row a day.
     """
-    s = m.order_states(src.order_docs).select(
-        "order_key", "user_id", "restaurant_id", "final_status", parse_ts("date_text").alias("order_time"),
-        F.size(F.coalesce("order_items", F.array())).cast("double").alias("items"),
-        F.log1p(m.order_sum(F.col("order_items")).cast("double")).alias("log_value"))
     finished = F.col("final_status").isin(*m.FINISHED)
     cancelled = (F.col("final_status") == "CANCELLED").cast("int")
-    history = s.where(finished).groupBy("user_id").agg(F.count(F.lit(1)).alias("u_done"),
-                                                       F.sum(cancelled).alias("u_cancel"))
-    j = s.join(history, "user_id", "left").fillna(0, ["u_done", "u_cancel"])
-    own_done = finished.cast("int")
-    return j.select(
+    s = m.order_states(src.order_docs).select(
+        "order_key", "user_id", "restaurant_id", "final_status", parse_ts("date_text").alias("order_time"), F.to_date("update_ts").alias("ended"),
+        F.size(F.coalesce("order_items", F.array())).cast("double").alias("items"),
+        F.log1p(m.order_sum(F.col("order_items")).cast("double")).alias("log_value")).withColumn("day", F.to_date("order_time"))
+    ends = s.where(finished).select("user_id", F.col("ended").alias("day"), F.lit(1).alias("done"), cancelled.alias("cancel"))
+    days = ends.unionByName(s.select("user_id", "day", F.lit(0).alias("done"), F.lit(0).alias("cancel"))).where("user_id is not null and day is not null")
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = days.groupBy("user_id", "day").agg(F.sum("done").alias("done"), F.sum("cancel").alias("cancel")).select(
+        "user_id", "day", F.sum("done").over(before).cast("double").alias("user_orders"), F.sum("cancel").over(before).cast("double").alias("user_cancels"))
+    return s.join(history, ["user_id", "day"], "left").fillna(0.0, ["user_orders", "user_cancels"]).select(
         "order_key", "user_id", "restaurant_id", "final_status", "order_time",
-        F.hour("order_time").cast("double").alias("hour"), "items", "log_value",
-        (F.col("u_done") - own_done).cast("double").alias("user_orders"),
-        (F.col("u_cancel") - cancelled).cast("double").alias("user_cancels"),
+        F.hour("order_time").cast("double").alias("hour"), "items", "log_value", "user_orders", "user_cancels",
         cancelled.cast("double").alias("label"))
 
 
@@ -131,7 +142,7 @@ def cancellation_pipeline() -> Pipeline:
 
 def fit_cancellation_model(train: DataFrame, score: DataFrame):
     """Fit on finished orders ``train``; return the model and ``score`` with probabilities."""
-    train, score = mean_encode(train, [train, score], "restaurant_id", "label", "restaurant_cancel_rate")
+    train, score = mean_encode(train, [score], "restaurant_id", "label", "restaurant_cancel_rate")
     fitted = cancellation_pipeline().fit(train)
     return fitted, fitted.transform(score).withColumn("p_cancel", vector_to_array("probability")[1])
 
@@ -149,20 +160,23 @@ def order_cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def duration_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=["restaurant_minutes", "hour"], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="minutes", predictionCol="forecast_minutes",
-                                   numTrees=40, maxDepth=8, seed=SEED)
+                                   numTrees=40, maxDepth=4, minInstancesPerNode=100, seed=SEED)
     return Pipeline(stages=[assemble, forest])
 
 
+def forecast_durations(history: DataFrame) -> DataFrame:
+    """Forecast and promised minutes for each restaurant and hour in ``history``."""
+    grid = history.groupBy("restaurant_id", "hour").agg(
+        F.count(F.lit(1)).alias("history"),
+        F.percentile_approx("minutes", 0.9, 10_000).alias("promise_minutes"))
+    train, grid = mean_encode(history, [grid], "restaurant_id", "minutes", "restaurant_minutes")
+    return duration_pipeline().fit(train).transform(grid).select(
+        "restaurant_id", F.col("hour").cast("int").alias("hour"), "history", "forecast_minutes", "promise_minutes")
+
+
 def delivery_duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast minutes from order to doorstep per restaurant and hour of day, for promised
     delivery times: the model's expected minutes, and the 90th percentile of the history
     as a promise that is kept nine times in ten. It learns from the whole history, so every
     restaurant and hour that has a delivery gets a forecast."""
-    train = delivery_features(load_sources(spark, base_dir))
-    grid = train.groupBy("restaurant_id", "hour").agg(
-        F.count(F.lit(1)).alias("history"),
-        F.percentile_approx("minutes", 0.9, 10_000).alias("promise_minutes"))
-    train, grid = mean_encode(train, [train, grid], "restaurant_id", "minutes", "restaurant_minutes")
-    fitted = duration_pipeline().fit(train)
-    return fitted.transform(grid).select(
-        "restaurant_id", F.col("hour").cast("int").alias("hour"), "history", "forecast_minutes", "promise_minutes")
+    return forecast_durations(delivery_features(load_sources(spark, base_dir)))
