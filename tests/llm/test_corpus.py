@@ -197,6 +197,18 @@ def test_mixture_meets_its_margins(spark, docs, empty):
     mixed = mixing.mix(docs)
     assert mixed.count() == docs.count() and mixed.where("not probability between 0 and 1").count() == 0
     assert mixing.mix(empty).count() == 0
+    found = mixing.shares(mixed).collect()
+    assert {r.margin for r in found} == {"source", "lang", "topic"}
+    taken = mixed.agg(F.sum(F.col("n_tokens") * F.col("probability")) / F.sum("n_tokens")).first()[0]
+    assert taken == pytest.approx(0.5, abs=0.02)
+
+
+def test_scarce_values_leave_their_share_to_others(spark):
+    cells = spark.createDataFrame([("a", 9000), ("b", 900), ("c", 90), ("d", 10)], "s string, tokens long")
+    got = {r.s: r.share for r in mixing.tempered(cells, "s", 0.3, size=0.5).collect()}
+    most = {"a": 1.71, "b": 0.171, "c": 0.0171, "d": 0.0019}
+    assert sum(got.values()) == pytest.approx(1) and all(got[k] <= most[k] + 1e-9 for k in most)
+    assert [got[k] for k in "bcd"] == pytest.approx([most[k] for k in "bcd"])
 
 
 def test_neighbours_recall_and_odd_vectors(spark):
