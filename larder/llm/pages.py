@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,7 +25,8 @@ _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre th
 _ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
 _WORDS = (r"ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|"
           r"newsletter|notice|pagination|popup|promo[a-z0-9]*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor[a-z0-9]*|subscribe|toolbar|widget")
-_PLACES = r"area|bar|block|bottom|box|container|left|links|list|main|right|section|site|top|wrap|wrapper|[0-9]+"
+_PLACES = (r"area|bar|block|bottom|box|buttons?|container|entry|form|left|links|list|main|reader|right|section|site|slot|thread|top|user|wrap|wrapper|[0-9]+|"
+           r"(?:articles?|pages?|posts?)(?!\S*head)")  # an article's header holds its title
 #: Names in a class, id or role that mark an element as something beside the main text. A name must
 #: say nothing else: has-sidebar stands on what is beside a sidebar.
 _ASIDE = re.compile(rf"(?<!\S)(?:(?:{_PLACES})[_-]+)*(?:{_WORDS})(?:[_-]+(?:{_WORDS}|{_PLACES}))*(?!\S)", re.I)
@@ -103,7 +105,8 @@ def _blocks(page: str, main: frozenset[int], sizes: dict[int, float]) -> Iterato
                 del open_[depth:]
             continue
         names = " ".join("".join(m) for m in _NAME.findall(token[4] or ""))
-        aside = tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(names and _ASIDE.search(names))
+        own_header = tag == "header" and any(t == "article" for t, _, _ in open_)  # holds the article's title and lead
+        aside = tag in _ASIDE_TAGS and not own_header or tag not in ("html", "body", "article", "main") and bool(names and _ASIDE.search(names))
         if tag == "h1":
             heading, titled = token.start(), titled or not beside
         if aside := aside and token.start() not in main:
@@ -119,14 +122,23 @@ def _blocks(page: str, main: frozenset[int], sizes: dict[int, float]) -> Iterato
     yield from flush()
 
 
-def _scores(page: str) -> dict[str, float]:
-    """Score of each container path: text that is no link, more for whole sentences, less for parents."""
+def _ballot(page: str) -> list[dict]:
+    """What a page says of each of its container paths: whether it is the best one, whether it is mostly links, and a digest of its text.
+
+    The best path has most text that is no link, whole sentences counting more and parents less.
+    """
     score: dict[str, float] = defaultdict(float)
+    linked: dict[str, int] = defaultdict(int)
+    digest: dict[str, int] = defaultdict(int)
     for path, text, links in blocks(page):
         worth = max(0, len(text) - 2 * links) * (1.0 if _SENTENCE.search(text) else 0.5)
         for up in range(len(path)):
-            score["/".join(path[:len(path) - up])] += worth * 0.9 ** up
-    return score
+            name = "/".join(path[:len(path) - up])
+            score[name] += worth * 0.9 ** up
+            linked[name] += 2 * links - len(text)
+            digest[name] = zlib.crc32(text.encode("utf-8", "replace"), digest[name])
+    best = max(score.items(), key=lambda x: (x[1], x[0]))[0] if score else None
+    return [{"path": name, "best": int(name == best), "linked": int(linked[name] > 0), "digest": digest[name]} for name in score]
 
 
 def _widened(root: tuple[str, ...], found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
@@ -139,12 +151,14 @@ def _widened(root: tuple[str, ...], found: list[tuple[tuple[str, ...], str, int]
     return root
 
 
-def _text(page: str, paths: list[str]) -> str:
+def _text(page: str, paths: list[str], beside: list[str]) -> str:
     found = blocks(page)
+    out = {tuple(p.split("/")) for p in beside}
     for root in (tuple(p.split("/")) for p in paths):  # the host's best path that this page has
         if any(path[:len(root)] == root for path, _, _ in found):
-            root = _widened(root, found)
-            return "\n".join(text for path, text, _ in found if path[:len(root)] == root)
+            left = [b for b in found if not any(b[0][:n] in out and b[0][:n] != root[:n] for n in range(1, len(b[0]) + 1))]
+            root = _widened(root, left)
+            return "\n".join(text for path, text, _ in left if path[:len(root)] == root)
     return "\n".join(text for _, text, _ in found)
 
 
@@ -153,25 +167,37 @@ def extract(pages: DataFrame, votes: int = 3) -> DataFrame:
 
     Takes ``url`` and ``html``. Every page votes for its best container path, and each host's
     ``votes`` paths with the most votes are tried in turn on all its pages, with what their parents
-    add unless that is mostly links; a page that has none of
-    them gives all text outside menus, forms and the like. Votes are summed before they meet, so a
+    add unless that is mostly links. Pages also vote on the ``div`` and ``section`` paths around and
+    inside the best one: those that on most pages are links, or repeat their text from page to page at
+    least twice as often as the best path does, are left out. That takes three pages, and one in a
+    hundred of the host's, so the list stays short for a host of any size. A page that has none of the
+    paths gives all text outside menus, forms and the like. Votes are summed before they meet, so a
     host of any size is counted in parallel. A null page has an empty text; pages without a host
     form one host of their own. Columns named ``text`` are replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     pages = pages.withColumn("_host", host).withColumn("_html", F.coalesce(F.col("html").cast("string"), F.lit("")))
 
-    @F.pandas_udf("string")
-    def best(page: pd.Series) -> pd.Series:
-        return page.map(lambda p: max(s.items(), key=lambda x: (x[1], x[0]))[0] if (s := _scores(p)) else None)
-
-    tally = pages.select("_host", best("_html").alias("_path")).where("_path is not null").groupBy("_host", "_path").count()
-    order = Window.partitionBy("_host").orderBy(F.desc("count"), "_path")
-    won = tally.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= votes)
-    won = stored(won.groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("_rank", "_path")))["_path"].alias("_paths")), "host-paths")
+    @F.pandas_udf("array<struct<path string, best int, linked int, digest long>>")
+    def ballot(page: pd.Series) -> pd.Series:
+        return page.map(_ballot)
+
+    tally = stored(pages.select("_host", F.explode(ballot("_html")).alias("v")).groupBy("_host", F.col("v.path").alias("_path")).agg(
+        F.sum("v.best").alias("best"), F.sum("v.linked").alias("linked"), F.count(F.lit(1)).alias("pages"),
+        F.approx_count_distinct("v.digest").alias("texts")), "host-votes")
+    order = Window.partitionBy("_host").orderBy(F.desc("best"), "_path")
+    won = tally.where("best > 0").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= votes)
+    won = won.groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("_rank", "_path")))["_path"].alias("_paths"),
+                                   F.min_by(F.col("texts") / F.col("pages"), "_rank").alias("fresh"))
+    hosts = tally.groupBy("_host").agg(F.sum("best").alias("host_pages"))
+    common = tally.where("pages >= 3").where(F.regexp_extract("_path", r"([a-z]+)[^/]*$", 1).isin("div", "section"))
+    beside = common.join(hosts, "_host").join(won, "_host").where("100 * pages >= host_pages and not array_contains(_paths, _path)").where(
+        "2 * linked > pages or 2 * texts / pages <= fresh")
+    won = stored(won.drop("fresh").join(beside.groupBy("_host").agg(F.collect_list("_path").alias("_beside")), "_host", "left"), "host-paths")
 
     @F.pandas_udf("string")
-    def main(page: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([_text(p, [] if c is None else list(c)) for p, c in zip(page, paths)], dtype=object)
+    def main(page: pd.Series, paths: pd.Series, beside: pd.Series) -> pd.Series:
+        lists = ([[] if x is None else list(x) for x in column] for column in (paths, beside))
+        return pd.Series([_text(*row) for row in zip(page, *lists)], dtype=object)
 
-    return pages.join(won, "_host", "left").withColumn("text", main("_html", "_paths")).drop("_host", "_html", "_paths")
+    return pages.join(won, "_host", "left").withColumn("text", main("_html", "_paths", "_beside")).drop("_host", "_html", "_paths", "_beside")

@@ -250,3 +250,24 @@ def test_title_and_lead_stay_with_a_long_body(spark):
     rows = [(i, f"http://{tag}.example/{i}", page.format(tag)) for i, tag in enumerate(["article", "div", "article", "div"])]
     found = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in found] == [f"Title\nA short lead.\n{body.strip()}"] * 4
+
+
+def test_names_of_what_stands_beside_an_article():
+    names = ("reader-comments article-comments user-comments comment-thread related-posts related-articles share-buttons ad-slot page-footer "
+             "newsletter-form post-navigation").split()
+    beside = "".join(f"<div class='{n}'>Not this, at all.</div>" for n in names)
+    page = f"<article><header><h1>Title</h1><p>A lead.</p></header><p>{'The river rose, again. ' * 40}</p>{beside}</article>"
+    assert [text for _, text, _ in pages.blocks(page)] == ["Title", "A lead.", ("The river rose, again. " * 40).strip()]
+    assert [text for _, text, _ in pages.blocks("<div class='article-header'><h1>Title</h1></div><div class='post'>Text.</div>")] == ["Title", "Text."]
+
+
+def test_pages_of_a_host_vote_out_what_repeats(spark):
+    """The boxes have names that say nothing; only other pages of the host show that they are not the article's."""
+    page = ("<body><article><h1>Story {0}</h1><p>{1}</p><div class='k'>{2}</div><div class='q'><p>Every reader, old or new, is welcome here.</p></div>"
+            "<div class='z'><a href='/{0}'>Read on, in story {0}</a></div></article></body>")
+    stories = [(_sentence("en", 60) + ".", _sentence("en", 9) + ".") for _ in range(6)]
+    rows = [(i, "http://many.example/x", page.format(i, *s)) for i, s in enumerate(stories)]
+    rows += [(10 + i, "http://copies.example/x", page.format(7, *stories[0])) for i in range(5)]  # copies repeat as a whole
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Story {i}\n{a}\n{b}" for i, (a, b) in enumerate(stories))
+    assert all(found[10 + i] == f"Story 7\n{stories[0][0]}\n{stories[0][1]}\nEvery reader, old or new, is welcome here." for i in range(5))
