@@ -134,12 +134,14 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     Pairs can come more than once. A fingerprint has at most 43,744 others within 3 bits, so
     the links of a group stay in proportion to its distinct fingerprints however large it is.
+    A fingerprint has dozens of keys, which Spark does not see in the size of its table, so the
+    join is told to sort both sides rather than to send one of them through the driver.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
     filed = _keyed(prints, 0).withColumnRenamed("fingerprint", "a")
     sought = _keyed(prints, 1).withColumnRenamed("fingerprint", "b")
-    return filed.join(sought, "key").where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+    return filed.hint("merge").join(sought, "key").where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -57,6 +57,12 @@ def test_fingerprint_groups(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_fingerprints(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fuzzy_keys_find_all_near_fingerprints():
     base = np.random.default_rng(1).integers(0, 1 << 63, 300, np.int64)
     for bits in (1, 2, 3):
