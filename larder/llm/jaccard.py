@@ -238,10 +238,18 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
         f" and 100 * most_a >= {percent} * least_b and 100 * most_b >= {percent} * least_a")
     leaders = compared(possible.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")).distinct(), "compared-leaders")
 
-    # sets beyond their leaders: what they share follows from the leaders' overlap, up to a bound
-    apart = leaders.where("not linked").select(F.col("a").alias("leader_a"), F.col("b").alias("leader_b"), "shared")
-    a, b = (index.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "leader", "beyond", "n", "rest", "linked_to")]) for side in "ab")
-    members = (apart.join(a, "leader_a").join(b, ["leader_b", "shingle"])
+    # sets beyond their leaders: what they share follows from the leaders' overlap, up to a bound. What a
+    # set adds to that bound depends on it alone, so the best of each star shows which pairs of stars, and
+    # which sets of them, can reach a link; only their shingles are joined
+    adds = f"{100 + percent} * beyond - {percent} * n"
+    best = stars.groupBy("leader").agg(F.max(F.expr(adds)).alias("best"))
+    apart = (leaders.where("not linked").select(F.col("a").alias("leader_a"), F.col("b").alias("leader_b"), "shared")
+             .join(best.toDF("leader_a", "best_a"), "leader_a").join(best.toDF("leader_b", "best_b"), "leader_b")
+             .where(f"{100 + percent} * shared + best_a + best_b >= 0"))
+    apart = stored(apart, "stars-to-compare")
+    a, b = (index.withColumn("adds", F.expr(adds)).select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "leader", "beyond", "n", "rest", "linked_to", "adds")])
+            for side in "ab")
+    members = (apart.join(a, "leader_a").where(f"{100 + percent} * shared + adds_a + best_b >= 0").join(b, ["leader_b", "shingle"])
                .where("(set_id_a != leader_a or set_id_b != leader_b) and linked_to_a != linked_to_b")
                .where(linked("n_a", "n_b", "least(shared + beyond_a + beyond_b, rest_a, rest_b)"))
                .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())

@@ -51,3 +51,13 @@ def test_rows_without_id_and_empty_tables(spark):
     found = [tuple(r) for r in jaccard.similar_groups(docs).collect()]
     assert sorted(found, key=str) == sorted([(None, 2, 4), (4, 2, 4), (4, 2, 4), (None, 1, None), (None, 0, None)], key=str)
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_stars_that_cannot_link_are_not_joined(spark, monkeypatch):
+    kept, stored = {}, jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    shared = " ".join(f"s{i}" for i in range(40))
+    rows = [(i, f"{shared} " + " ".join(f"w{i}x{j}" for j in range(40))) for i in range(12)]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in found) == list(range(12))
+    assert kept["stars-to-compare"].count() == 0
