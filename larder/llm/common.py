@@ -2,31 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from larder.session import checkpoint_root
+from larder.session import stored
 
 #: Bytes of text that one vectorised step works on; bounds a worker's memory whatever a batch holds.
 BLOCK_BYTES = 1 << 19
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
-
-    Cuts the lineage, survives the loss of executors, and gives Spark the true size of the
-    table, so that it broadcasts it only when it is small. The folder is left to whatever
-    expires that checkpoint folder.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/larder-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, offsets, bytes)`` for consecutive runs of whole texts.
 

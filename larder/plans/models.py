@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.functions.timefmt import minutes_between, parse_ts
 from larder.plans import model as m
 from larder.plans.analytics import latest_deliveries
+from larder.session import stored
 from larder.sources.tables import Sources, load_sources
 
 # Share of the history (by order time) used for training; the rest is scored.
@@ -114,14 +115,15 @@ def order_features(src: Sources) -> DataFrame:
     (CANCELLED) for finished orders.
 
     The history is summed by user and day first, so the running totals of a user with a huge
-    share of orders pass over one row a day.
+    share of orders pass over one row a day. The orders' own columns are stored first, so their
+    documents are read and shuffled once.
     """
     finished = F.col("final_status").isin(*m.FINISHED)
     cancelled = (F.col("final_status") == "CANCELLED").cast("int")
-    s = m.order_states(src.order_docs).select(
+    s = stored(m.order_states(src.order_docs).select(
         "order_key", "user_id", "restaurant_id", "final_status", parse_ts("date_text").alias("order_time"), F.to_date("update_ts").alias("ended"),
         F.size(F.coalesce("order_items", F.array())).cast("double").alias("items"),
-        F.log1p(m.order_sum(F.col("order_items")).cast("double")).alias("log_value")).withColumn("day", F.to_date("order_time"))
+        F.log1p(m.order_sum(F.col("order_items")).cast("double")).alias("log_value")).withColumn("day", F.to_date("order_time")), "order-columns")
     ends = s.where(finished).select("user_id", F.col("ended").alias("day"), F.lit(1).alias("done"), cancelled.alias("cancel"))
     days = ends.unionByName(s.select("user_id", "day", F.lit(0).alias("done"), F.lit(0).alias("cancel"))).where("user_id is not null and day is not null")
     before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,8 +150,10 @@ def fit_cancellation_model(train: DataFrame, score: DataFrame):
 
 
 def order_cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that each still-open order ends CANCELLED, from a model fit on finished orders."""
-    f = order_features(load_sources(spark, base_dir))
+    """Probability that each still-open order ends CANCELLED, from a model fit on finished orders.
+
+    The features are stored, as the means and the fit read them many times."""
+    f = stored(order_features(load_sources(spark, base_dir)), "order-features")
     _, scored = fit_cancellation_model(f.where(F.col("final_status").isin(*m.FINISHED)),
                                        f.where(F.col("final_status") == "OPEN"))
     return scored.select(F.col("order_key").alias("order_id"), "user_id", "restaurant_id", "p_cancel")

@@ -6,7 +6,9 @@ Jobs never change session settings themselves; they assume the settings below, w
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
@@ -62,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     return root.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    Cuts the lineage, survives the loss of executors, and gives Spark the true size of the
+    table, so that it broadcasts it only when it is small. The folder is left to whatever
+    expires that checkpoint folder.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/larder/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,3 +64,8 @@ def test_history_and_means_leave_the_row_itself_out(spark):
     train, other = md.mean_encode(rows, [rows], "key", "label", "mean")
     assert {r["mean"] for r in train.collect()} == {2.0}
     assert {r["key"]: r["mean"] for r in other.collect()} == {"a": 41 / 21, "b": 43 / 21}
+
+
+def test_features_read_the_order_documents_once(spark, sf001):
+    features = md.order_features(load_sources(spark, sf001))
+    assert not [f for f in features.inputFiles() if "order_docs" in f]
