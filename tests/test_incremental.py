@@ -122,3 +122,13 @@ def test_reconcile_settlement_notices_a_wrong_model(spark, sf001, monkeypatch, s
     right = getattr(model, step)
     monkeypatch.setattr(model, step, lambda df: right(df.where(F.xxhash64(df.columns[0]) % 5 != 0)))
     assert not checks.reconcile_settlement(spark, sf001).first()["test_result"]
+
+
+def test_order_states_leave_out_item_names(spark, sf001):
+    items = model.order_states(load_sources(spark, sf001).order_docs).schema["order_items"].dataType.elementType
+    assert items.names == ["id", "price", "quantity"]
+
+
+def test_expected_settlement_reads_order_documents_once(spark, sf001):
+    plan = checks.settlement_expected(load_sources(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "order_items#" in line for line in plan.splitlines()) == 1
