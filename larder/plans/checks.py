@@ -153,18 +153,20 @@ def settlement_expected(src: Sources) -> DataFrame:
 
     It shares no step of the model: order states and bonus events are picked by ``max_by``, order
     lines and bonus lines are stacked and summed together instead of joined, and restaurant
-    versions come from the documents by a range condition.
+    versions come from the documents by a range condition. An order's restaurant and times stay
+    with its lines, so the order documents are read and shuffled once.
     """
-    state = F.max_by(F.struct("final_status", "date", "order_items", F.col("user.id").alias("user_id"),
+    items = F.transform("order_items", lambda i: F.struct(i["id"].alias("id"), i["price"].alias("price"), i["quantity"].alias("quantity")))
+    state = F.max_by(F.struct("final_status", "date", items.alias("order_items"), F.col("user.id").alias("user_id"),
                               F.col("restaurant.id").alias("restaurant_id")), parse_ts("update_ts"))
     orders = (src.order_docs.groupBy(F.col("_id").alias("order_key"))
               .agg(state.alias("s"), F.max(parse_ts("update_ts")).alias("changed")).select("order_key", "changed", "s.*")
               .where("final_status = 'CLOSED'")
               .join(src.user_docs.select(F.col("_id").alias("user_id")), "user_id", "left_semi"))
     menus = src.restaurant_docs.select(F.col("_id").alias("restaurant_id"), F.explode("menu._id").alias("product_id"))
-    sold = (orders.select("order_key", "restaurant_id", F.explode("order_items").alias("i"))
+    sold = (orders.select("order_key", "restaurant_id", "changed", F.to_date(parse_ts("date")).alias("settlement_date"), F.explode("order_items").alias("i"))
             .where("i.price is not null and i.quantity is not null")
-            .select("order_key", "restaurant_id", F.col("i.id").alias("product_id"), (F.col("i.quantity") * F.col("i.price")).alias("value"))
+            .select("order_key", "restaurant_id", "changed", "settlement_date", F.col("i.id").alias("product_id"), (F.col("i.quantity") * F.col("i.price")).alias("value"))
             .join(menus, ["restaurant_id", "product_id"], "left_semi"))
     events = (src.bonus_outbox.where("event_type = 'bonus_transaction'")
               .select("id", "event_ts", parse_payload("event_value", "bonus_transaction").alias("p"))
@@ -173,20 +175,21 @@ def settlement_expected(src: Sources) -> DataFrame:
               .agg(F.max_by("p.product_payments", F.struct("event_ts", "id")).alias("lines")))
     bonus = events.select("order_key", F.explode("lines").alias("l")).select(
         "order_key", "l.product_id", "l.bonus_payment", "l.bonus_grant", F.lit(True).alias("in_event"))
-    both = (sold.select("order_key", "product_id", "value", F.lit(True).alias("in_order"))
+    about = F.max("about").alias("about")
+    both = (sold.select("order_key", "product_id", "value", F.lit(True).alias("in_order"), F.struct("restaurant_id", "changed", "settlement_date").alias("about"))
             .unionByName(bonus, allowMissingColumns=True).groupBy("order_key", "product_id")
             .agg(F.sum("value").alias("value"), F.sum("bonus_payment").alias("paid"), F.sum("bonus_grant").alias("granted"),
-                 F.max("in_order").alias("in_order"), F.max("in_event").alias("in_event"))
+                 F.max("in_order").alias("in_order"), F.max("in_event").alias("in_event"), about)
             .where("in_order and in_event").groupBy("order_key")
-            .agg(F.sum("value").alias("value"), F.sum("paid").alias("paid"), F.sum("granted").alias("granted")))
+            .agg(F.sum("value").alias("value"), F.sum("paid").alias("paid"), F.sum("granted").alias("granted"), about)
+            .select("value", "paid", "granted", "about.*"))
     history = Window.partitionBy("rid")
     versions = (src.restaurant_docs.select(F.col("_id").alias("rid"), F.col("name").alias("restaurant_name"), parse_ts("update_ts").alias("since"))
                 .dropDuplicates(["rid", "since"])
                 .withColumns({"until": F.lead("since").over(history.orderBy("since")), "earliest": F.min("since").over(history)}))
     valid = F.when(F.col("changed") < F.col("earliest"), F.col("until").isNull()).otherwise(
         (F.col("since") <= F.col("changed")) & (F.col("until").isNull() | (F.col("changed") < F.col("until"))))
-    dated = orders.select("order_key", "restaurant_id", "changed", F.to_date(parse_ts("date")).alias("settlement_date"))
-    g = (both.join(dated, "order_key").join(versions, (F.col("restaurant_id") == F.col("rid")) & valid)
+    g = (both.join(versions, (F.col("restaurant_id") == F.col("rid")) & valid)
          .groupBy("restaurant_id", "settlement_date")
          .agg(F.count(F.lit(1)).alias("orders_count"), F.sum("value").alias("t"), F.sum("paid").alias("p"),
               F.sum("granted").alias("g"), F.max_by("restaurant_name", "since").alias("restaurant_name")))
