@@ -172,3 +172,9 @@ def test_restaurant_menu_as_of_takes_the_valid_version(spark, tmp_path):
         ("r1", "Old Name", datetime(2022, 1, 1), "p1", "Soup", Decimal("5.00")),
         ("r1", "Old Name", datetime(2022, 1, 1), "p2", "Tea", Decimal("1.00")),
     ]
+
+
+def test_payments_leave_out_product_names():
+    from larder.functions.payloads import PRODUCT_PAYMENT
+
+    assert "product_name" not in PRODUCT_PAYMENT.names
