@@ -191,5 +191,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
             rows.append((data[~drop].tobytes().decode(), int(drop.sum())))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
+    # Spark would run a deterministic function a second time for a filter on its result
+    cut = cut.asNondeterministic()
     done = packed.join(marks, "doc_id", "left").withColumn("_cut", cut("text", "_earlier", "_edge", "_before", "_after"))
     return done.select(*(F.col("_cut.text").alias(c) if c == "text" else c for c in docs.columns if c != "removed_bytes"), F.col("_cut.removed").alias("removed_bytes"))

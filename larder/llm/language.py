@@ -198,6 +198,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             parts.append(pd.DataFrame({"lang_pred": np.array(model.languages, object)[logs.argmax(axis=1)], "score": odds.max(axis=1) / odds.sum(axis=1)}))
         return pd.concat(parts) if parts else pd.DataFrame({"lang_pred": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
 
+    # Spark would run a deterministic function a second time for a filter on its result
+    predict = predict.asNondeterministic()
     found = docs.withColumn("_guess", predict(F.col("text").cast("string"))).withColumn("_letters", letters)
     return found.withColumns({
         "lang_pred": F.when(F.col("_letters"), F.col("_guess.lang_pred")).otherwise(UNDETERMINED),

@@ -277,3 +277,12 @@ def test_pages_of_a_host_vote_out_what_repeats(spark):
     found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Story {i}\n{a}\n{b}" for i, (a, b) in enumerate(stories))
     assert all(found[10 + i] == f"Story 7\n{stories[0][0]}\n{stories[0][1]}\nEvery reader, old or new, is welcome here." for i in range(5))
+
+
+def test_filtered_results_are_computed_once(docs):
+    def runs(frame, function):
+        return frame._jdf.queryExecution().executedPlan().toString().count(f"ArrowEvalPython [{function}(")
+
+    languages = language.identify(docs, language.train(docs, MODEL))
+    assert runs(languages.where("lang_pred != 'und'"), "predict") == 1
+    assert runs(chunks.remove_repeats(docs).where("length(text) > 0"), "cut") == 1
