@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.conform import conform
-from larder.plans import cdm, checks, model
+from larder.plans import cdm, checks, layers, model
 from larder.plans import incremental as inc
 from larder.plans.layers import LAYERS
 from larder.plans.warehouse import RunStopped, refresh, source_slice
@@ -132,3 +132,9 @@ def test_order_states_leave_out_item_names(spark, sf001):
 def test_expected_settlement_reads_order_documents_once(spark, sf001):
     plan = checks.settlement_expected(load_sources(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "order_items#" in line for line in plan.splitlines()) == 1
+
+
+def test_texts_are_compared_by_their_digest(spark):
+    rows = spark.createDataFrame([("a" * 500,), ("a" * 499 + "b",), ("short",), (None,)], "object_value string")
+    found = [r[0] for r in rows.select(layers._to_compare(rows.schema[0])).collect()]
+    assert len(found[0]) == len(found[1]) == 64 and found[0] != found[1] and found[2:] == ["short", None]
