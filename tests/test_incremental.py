@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.conform import conform
-from larder.plans import cdm, checks, layers, model
+from larder.plans import cdm, checks, layers, model, warehouse
 from larder.plans import incremental as inc
 from larder.plans.layers import LAYERS
 from larder.plans.warehouse import RunStopped, refresh, source_slice
-from larder.sources.tables import Sources, load_sources
+from larder.sources.tables import SOURCE_TABLES, Sources, load_sources
 from tests.compare import assert_same_rows
 
 CUT = datetime.datetime(2022, 9, 1)
@@ -138,3 +138,16 @@ def test_texts_are_compared_by_their_digest(spark):
     rows = spark.createDataFrame([("a" * 500,), ("a" * 499 + "b",), ("short",), (None,)], "object_value string")
     found = [r[0] for r in rows.select(layers._to_compare(rows.schema[0])).collect()]
     assert len(found[0]) == len(found[1]) == 64 and found[0] != found[1] and found[2:] == ["short", None]
+
+
+def test_affected_orders_come_from_new_rows_and_older_orders(spark, sf001):
+    """Orders among the new rows are not searched again, and their items go on without names."""
+    src = load_sources(spark, sf001)
+    sources = {n: getattr(src, n) for n in SOURCE_TABLES}
+    empty = {n: spark.createDataFrame([], df.schema) for n, df in sources.items()}
+    affected = warehouse._affected_orders(sources, empty)
+    plan = affected._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "final_status#" in line for line in plan.splitlines()) == 1
+    logs = sources | {"bonus_outbox": src.bonus_outbox.withColumn(warehouse.ORDER_REF, F.lit(None).cast("string"))}
+    items = warehouse._scoped_sources(logs, affected).order_docs.schema["order_items"].dataType.elementType
+    assert items.names == ["id", "price", "quantity"]
