@@ -11,6 +11,7 @@ from larder.plans import cdm, checks, layers, model, warehouse
 from larder.plans import incremental as inc
 from larder.plans.layers import LAYERS
 from larder.plans.warehouse import RunStopped, refresh, source_slice
+from larder.session import checkpoint_root
 from larder.sources.tables import SOURCE_TABLES, Sources, load_sources
 from tests.compare import assert_same_rows
 
@@ -151,3 +152,12 @@ def test_affected_orders_come_from_new_rows_and_older_orders(spark, sf001):
     logs = sources | {"bonus_outbox": src.bonus_outbox.withColumn(warehouse.ORDER_REF, F.lit(None).cast("string"))}
     items = warehouse._scoped_sources(logs, affected).order_docs.schema["order_items"].dataType.elementType
     assert items.names == ["id", "price", "quantity"]
+
+
+def test_held_deliveries_store_no_order_states(spark, odd, monkeypatch):
+    names, stored = [], warehouse._Run.stored
+    monkeypatch.setattr(warehouse._Run, "stored", lambda run, df, name: names.append(name) or stored(run, df, name))
+    only = {"pending_deliveries"}
+    store = inc.new_store(spark, "held-only-test", warehouse.tables_of(inc.LEDGER_SOURCES, only))
+    refresh(store, load_sources(spark, odd), inc.LEDGER_SOURCES, only)
+    assert "pending_deliveries" in names and "loaded" not in names
