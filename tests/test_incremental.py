@@ -161,3 +161,8 @@ def test_held_deliveries_store_no_order_states(spark, odd, monkeypatch):
     store = inc.new_store(spark, "held-only-test", warehouse.tables_of(inc.LEDGER_SOURCES, only))
     refresh(store, load_sources(spark, odd), inc.LEDGER_SOURCES, only)
     assert "pending_deliveries" in names and "loaded" not in names
+
+
+def test_stored_tables_are_packed_tightly(spark, sf001):
+    tables = inc.full_load(spark, load_sources(spark, sf001), f"{checkpoint_root(spark)}/packed-tables-test")
+    assert all(f.endswith(".zstd.parquet") for df in tables.values() for f in df.inputFiles())
