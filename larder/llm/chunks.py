@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored
+from larder.llm.common import each_row, stored
 from larder.llm.repeats import pack
 
 #: What each byte adds to the gear hash; any fixed values serve. 16 bits hold the last 16 bytes.
@@ -176,20 +175,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     marks = _earlier_chunks(texts, packed.select(F.col("doc_id").cast("long"), "text").where("text is not null"), min_bytes)
 
-    @F.pandas_udf("text string, removed long")
-    def cut(packed: pd.Series, earlier: pd.Series, edge: pd.Series, before: pd.Series, after: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, *found in zip(packed, earlier, edge, before, after):
-            if text is None:
-                rows.append((None, 0))
-                continue
-            text = zstandard.decompress(text)
-            digests, edges, left, right = ([] if f is None else f.tolist() for f in found)
-            drop, data = repeated_bytes(text, set(digests), dict(zip(edges, zip(left, right))), min_bytes), np.frombuffer(text, np.uint8)
-            if drop.any():
-                drop = _whole_characters(data, drop)
-            rows.append((data[~drop].tobytes().decode(), int(drop.sum())))
-        return pd.DataFrame(rows, columns=["text", "removed"])
+    def cut_text(text: bytes | None, *found: list | None) -> dict:
+        if text is None:
+            return {"text": None, "removed": 0}
+        text = zstandard.decompress(text)
+        digests, edges, left, right = (f or [] for f in found)
+        drop, data = repeated_bytes(text, set(digests), dict(zip(edges, zip(left, right))), min_bytes), np.frombuffer(text, np.uint8)
+        if drop.any():
+            drop = _whole_characters(data, drop)
+        return {"text": data[~drop].tobytes().decode(), "removed": int(drop.sum())}
+
+    @F.arrow_udf("text string, removed long")
+    def cut(packed: pa.Array, earlier: pa.Array, edge: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        return each_row(cut_text, pa.struct({"text": pa.string(), "removed": pa.int64()}), packed, earlier, edge, before, after)
 
     # Spark would run a deterministic function a second time for a filter on its result
     cut = cut.asNondeterministic()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from larder.session import stored
 
 #: Bytes of text that one vectorised step works on; bounds a worker's memory whatever a batch holds.
 BLOCK_BYTES = 1 << 19
+#: Rows of a batch that are Python objects at the same time.
+_ROWS = 256
 
 
 def utf8_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -30,6 +32,14 @@ def utf8_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
+def each_row(make: Callable, kind: pa.DataType, *columns: pa.Array) -> pa.Array:
+    """``make(*row)`` of each row, for a few rows at a time, as whole batches of texts take much memory as Python objects."""
+    parts = [pa.array([], kind)]
+    for at in range(0, len(columns[0]), _ROWS):
+        parts.append(pa.array([make(*row) for row in zip(*(c.slice(at, _ROWS).to_pylist() for c in columns))], kind))
+    return pa.concat_arrays(parts)
+
+
 #: Random odd multiplier and byte codes of the rolling hashes; any fixed values serve.
 _CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 3

@@ -189,14 +189,16 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(text: pd.Series) -> pd.DataFrame:
-        model, parts = shared.value, []
-        for _, offsets, data in utf8_blocks(pa.array(text, pa.large_string(), from_pandas=True)):
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(text: pa.Array) -> pa.Array:
+        model, best, scores = shared.value, [np.zeros(0, np.int64)], [np.zeros(0)]
+        for _, offsets, data in utf8_blocks(text):
             logs = model.log_likelihoods(offsets, data)
             odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-            parts.append(pd.DataFrame({"lang_pred": np.array(model.languages, object)[logs.argmax(axis=1)], "score": odds.max(axis=1) / odds.sum(axis=1)}))
-        return pd.concat(parts) if parts else pd.DataFrame({"lang_pred": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
+            best.append(logs.argmax(axis=1))
+            scores.append(odds.max(axis=1) / odds.sum(axis=1))
+        languages = pa.array(model.languages, pa.string()).take(pa.array(np.concatenate(best)))
+        return pa.StructArray.from_arrays([languages, pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     # Spark would run a deterministic function a second time for a filter on its result
     predict = predict.asNondeterministic()

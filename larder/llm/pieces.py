@@ -9,11 +9,13 @@ import re
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.common import each_row
+
 #: About how many bytes of encoded words, and of token pairs, a worker remembers before it starts afresh.
 REMEMBERED_BYTES = 24 << 20
 #: What a remembered entry takes beside its text and ids.
@@ -168,9 +170,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("binary")
-    def ids(text: pd.Series) -> pd.Series:
-        return text.map(_tokenizer(model).encode)
+    @F.arrow_udf("binary")
+    def ids(text: pa.Array) -> pa.Array:
+        return each_row(_tokenizer(model).encode, pa.binary(), text)
 
     return docs.withColumn("tokens", ids(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
@@ -180,8 +182,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("string")
-    def text(tokens: pd.Series) -> pd.Series:
-        return tokens.map(_tokenizer(model).decode)
+    @F.arrow_udf("string")
+    def text(tokens: pa.Array) -> pa.Array:
+        return each_row(_tokenizer(model).decode, pa.string(), tokens)
 
     return encoded.withColumn("decoded", text(F.coalesce("tokens", F.lit(b""))))

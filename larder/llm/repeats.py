@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import SpanHash, stored, utf8_blocks
+from larder.llm.common import SpanHash, each_row, stored, utf8_blocks
 
 #: Bytes of a trigger. Two equal strings have the same triggers, as these depend on content alone.
 _TRIGGER = 40
@@ -85,9 +85,9 @@ def _strings(marked: DataFrame, length: int) -> DataFrame:
 
 def pack(column: str) -> Column:
     """The texts of a column compressed, for shuffles."""
-    @F.pandas_udf("binary")
-    def run(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: None if t is None else zstandard.compress(t.encode(), 3))
+    @F.arrow_udf("binary")
+    def run(text: pa.Array) -> pa.Array:
+        return each_row(lambda t: None if t is None else zstandard.compress(t.encode(), 3), pa.binary(), text)
 
     return run(F.col(column).cast("string"))
 

@@ -6,14 +6,17 @@ All texts are made up for the tests, some deliberately broken.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from larder.llm import chunks, language, mixing, neighbours, ngrams, pages, pieces, quality, repeats, simhash
+from larder.llm.common import each_row
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -286,3 +289,14 @@ def test_filtered_results_are_computed_once(docs):
     languages = language.identify(docs, language.train(docs, MODEL))
     assert runs(languages.where("lang_pred != 'und'"), "predict") == 1
     assert runs(chunks.remove_repeats(docs).where("length(text) > 0"), "cut") == 1
+
+
+def test_few_rows_of_a_batch_are_python_objects_at_once():
+    column = pa.array([f"{i} " * 2000 for i in range(4000)])
+    tracemalloc.start()
+    packed = each_row(str.encode, pa.binary(), column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packed.cast(pa.string()).equals(column)
+    assert peak < column.nbytes / 4
+    assert len(each_row(str.encode, pa.binary(), column[:0])) == 0
