@@ -166,3 +166,28 @@ def test_held_deliveries_store_no_order_states(spark, odd, monkeypatch):
 def test_stored_tables_are_packed_tightly(spark, sf001):
     tables = inc.full_load(spark, load_sources(spark, sf001), f"{checkpoint_root(spark)}/packed-tables-test")
     assert all(f.endswith(".zstd.parquet") for df in tables.values() for f in df.inputFiles())
+
+
+def test_new_rows_are_added_without_comparing_any(spark, monkeypatch):
+    monkeypatch.setattr(layers, "_to_compare", None)
+    store = inc.new_store(spark, "added-rows-test", {"stg_bonus_events"})
+    at = datetime.datetime(2022, 5, 1)
+    for ids in ([1, 2], [3]):
+        rows = spark.createDataFrame([(i, at, "made_up", "{}", None) for i in ids], LAYERS["stg_bonus_events"].schema)
+        assert store.merge("stg_bonus_events", rows, rows.select("id"), all_new=True) == {"inserted": len(ids), "updated": 0, "removed": 0}
+    assert sorted(r.id for r in store.read("stg_bonus_events").collect()) == [1, 2, 3]
+
+
+def test_late_and_copied_events_are_loaded_once(spark, odd):
+    """An event that comes after those of higher ids is still loaded, and a copy is not."""
+    src = load_sources(spark, odd)
+    store = inc.new_store(spark, "late-events-test", warehouse.tables_of({"bonus_outbox"}, {"stg_bonus_events"}))
+    for part in (src.bonus_outbox.where("id % 3 = 0"), src.bonus_outbox.union(src.bonus_outbox)):
+        refresh(store, src.replace(bonus_outbox=part), {"bonus_outbox"}, {"stg_bonus_events"})
+    found = sorted(r.id for r in store.read("stg_bonus_events").collect())
+    assert found == sorted(r.id for r in src.bonus_outbox.select("id").distinct().collect())
+
+
+def test_sales_shuffle_only_the_payments_they_read(spark, sf001):
+    events = model.latest_bonus_events(load_sources(spark, sf001).bonus_outbox, ("product_id", "bonus_grant"))
+    assert events.schema["product_payments"].dataType.elementType.names == ["product_id", "bonus_grant"]
