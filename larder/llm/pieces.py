@@ -14,13 +14,23 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import each_row
+from larder.llm.common import HashTable, each_row, utf8_blocks
 
-#: About how many bytes of encoded words, and of token pairs, a worker remembers before it starts afresh.
+#: About how many bytes of token pairs a worker remembers before it starts afresh.
 REMEMBERED_BYTES = 24 << 20
-#: What a remembered entry takes beside its text and ids.
+#: What a remembered entry takes beside its text.
 _ENTRY_BYTES = 200
 
+#: Characters of a word that is merged together with others; longer ones are covered by backtracking.
+_SHORT = 16
+#: Bytes of text of which each word is encoded once.
+_BLOCK_BYTES = 1 << 21
+#: Words whose ids a worker remembers from one block to the next.
+_KNOWN_WORDS = 1 << 17
+#: Short words that are merged at a time.
+_MERGED = 1 << 13
+_NEVER = np.iinfo(np.int32).max
+
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
@@ -44,7 +54,8 @@ class PieceTokenizer:
     A sequence of pieces is the BPE encoding of a text exactly if each two neighbours are the
     encoding of their joined text. So a word is covered from the left by its longest matching
     pieces; where a piece does not go with the one before, a shorter one is tried, and positions
-    from which the rest cannot be covered are marked and never tried again.
+    from which the rest cannot be covered are marked and never tried again. That is for long words;
+    the many short ones of a block of texts are merged by the definition, all at once.
     """
 
     def __init__(self, model: bytes):
@@ -76,7 +87,22 @@ class PieceTokenizer:
         # no piece has a space after another character, so words with the spaces before them are encoded apart
         self._words = re.compile(f" *[^ {alone}]+| +|[{alone}]" if alone else " *[^ ]+| +")
         self._pairs = Remembered()
-        self._known = Remembered()
+        self._ids: dict[str, bytes] = {}
+        self._table_of_joins()
+
+    def _table_of_joins(self) -> None:
+        """For short words: the id of each character, and what each pair of pieces joins to, with its rank."""
+        self._size = size = len(self._bytes)
+        letters = [(ord(piece), np.frombuffer(packed, "<u4")[0]) for piece, packed in self._packed.items() if len(piece) == 1]
+        self._letters = np.full(max(code for code, _ in letters) + 2, size, np.int32)
+        self._letters[[code for code, _ in letters]] = [i for _, i in letters]
+        number = {piece: int(np.frombuffer(packed, "<u4")[0]) for piece, packed in self._packed.items()}
+        joins = [(number[p[:n]] * size + number[p[n:]], number[p], self._order[p]) for p in number for n in range(1, len(p)) if p[:n] in number and p[n:] in number]
+        pairs, joined, order = (np.array(column) for column in zip(*joins)) if joins else np.zeros((3, 0))
+        self._join = HashTable(pairs.astype(np.uint64))
+        self._joined = joined.astype(np.int32)
+        # the last one stands for pairs that do not join
+        self._ranks = np.append(np.unique(order, return_inverse=True)[1], _NEVER).astype(np.int32)
 
     def merge(self, text: str) -> list[str]:
         """BPE by its definition: join the best-ranked neighbours, leftmost first, until none can be joined."""
@@ -135,17 +161,63 @@ class PieceTokenizer:
         pieces = self.merge(word) if word.startswith("  ") else self.cover(word)
         return b"".join([self._packed.get(p) or np.array([self._byte_ids[b] for b in p.encode()], "<u4").tobytes() for p in pieces])
 
+    def _merge_short(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of up to ``_SHORT`` characters, all merged at once; those with characters outside the vocabulary are left out."""
+        width = max(2, *map(len, words))
+        codes = np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width)
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        inside = np.arange(width) < length[:, None]
+        ids = np.where(inside, self._letters[np.minimum(codes, len(self._letters) - 1)], self._size)
+        row = np.flatnonzero(~((ids == self._size) & inside).any(1))
+        done, left, length = ids[row], ids[row], length[row]
+        names, at = [words[i] for i in row.tolist()], np.arange(len(row))
+
+        def joins(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            found = self._join((first.astype(np.int64) * self._size + second).astype(np.uint64))
+            return np.where((first < self._size) & (second < self._size), found, -1)
+
+        found = joins(left[:, :-1].ravel(), left[:, 1:].ravel()).reshape(len(left), width - 1)
+        columns = np.arange(width)
+        while len(at):
+            # each word joins its best-ranked neighbours, the leftmost of equal ones
+            best = self._ranks[found].argmin(1)
+            join = found[np.arange(len(at)), best]
+            ended = join < 0
+            done[at[ended]] = left[ended]
+            at, left, found, best, join = at[~ended], left[~ended], found[~ended], best[~ended], join[~ended]
+            length[at] -= 1
+            rows = np.arange(len(at))
+            shifted = np.minimum(columns + (columns > best[:, None]), width - 1)
+            left = np.take_along_axis(left, shifted, 1)
+            left[:, -1] = self._size
+            left[rows, best] = self._joined[join]
+            found = np.take_along_axis(found, np.minimum(shifted[:, :-1], width - 2), 1)
+            found[:, -1] = -1
+            inner = np.minimum(best, width - 2)
+            found[rows, inner] = joins(left[rows, inner], left[rows, inner + 1])
+            before = np.flatnonzero(best > 0)
+            found[before, best[before] - 1] = joins(left[before, best[before] - 1], left[before, best[before]])
+        packed = done[columns < length[:, None]].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(length)).tolist()
+        return {name: packed[start:end] for name, start, end in zip(names, [0, *ends], ends)}
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text between the begin and end ids, as little-endian unsigned 32-bit integers."""
+        split = [self._words.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+        words = set().union(*split)
+        if len(self._ids) + len(words - self._ids.keys()) > _KNOWN_WORDS:
+            self._ids = {w: self._ids[w] for w in words & self._ids.keys()}
+        ids = self._ids
+        short = sorted((w for w in words - ids.keys() if len(w) <= _SHORT), key=len)
+        for at in range(0, len(short), _MERGED):
+            ids |= self._merge_short(short[at:at + _MERGED])
+        ids.update([(w, self._word_ids(w)) for w in words - ids.keys()])
+        begin, end = np.uint32(self.begin).tobytes(), np.uint32(self.end).tobytes()
+        return [b"".join([begin, *map(ids.__getitem__, found), end]) for found in split]
+
     def encode(self, text: str) -> bytes:
-        """Ids of a text between the begin and end ids, as little-endian unsigned 32-bit integers."""
-        ids = [np.uint32(self.begin).tobytes()]
-        for match in self._words.finditer(" " + text.replace("▁", " ")) if text else ():
-            word = match[0]
-            known = self._known.get(word)
-            if known is None:
-                known = self._word_ids(word)
-                self._known.keep(word, known, 4 * len(word) + len(known))
-            ids.append(known)
-        return b"".join([*ids, np.uint32(self.end).tobytes()])
+        """Ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; bytes that are not UTF-8 become replacement characters."""
@@ -172,7 +244,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids(text: pa.Array) -> pa.Array:
-        return each_row(_tokenizer(model).encode, pa.binary(), text)
+        encode_all, parts = _tokenizer(model).encode_all, [pa.array([], pa.binary())]
+        for first, offsets, _ in utf8_blocks(text, _BLOCK_BYTES):
+            parts.append(pa.array(encode_all(text.slice(first, len(offsets) - 1).to_pylist()), pa.binary()))
+        return pa.concat_arrays(parts)
 
     return docs.withColumn("tokens", ids(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 

@@ -125,6 +125,17 @@ def test_pieces_equal_the_library(docs):
         assert own.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids)
 
 
+def test_short_words_are_merged_together(monkeypatch):
+    own, library = pieces.PieceTokenizer(open(MODEL, "rb").read()), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    alone = []
+    monkeypatch.setattr(own, "cover", lambda word, cover=own.cover: alone.append(word) or cover(word))
+    # made-up words
+    texts = [" ".join("".join(RANDOM.choice(["an", "th", "er", "i", "on", "ss", "a", "é"]) for _ in range(RANDOM.randint(1, 9))) for _ in range(400)) for _ in range(5)]
+    texts += ["", "a\0 b\0\0", "日" * 40]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(texts)] == library.encode(texts, add_bos=True, add_eos=True)
+    assert all(len(word) > 16 or not word.isascii() or "\0" in word for word in alone)
+
+
 def test_language_model_scores(docs, rows, empty):
     known = Counter(w for r in rows if r[0] % 5 for w in [*(r[1] or "").encode().lower().split(), 0])
     total = sum(known.values())
