@@ -9,6 +9,7 @@ that a passage goes from its first to its last common byte.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ from larder.llm.repeats import pack
 #: What each byte adds to the gear hash; any fixed values serve. 16 bits hold the last 16 bytes.
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, np.uint16)
 _ROLLED = 16
+#: Chunks that are packed at a time, and bits of their digest that choose the part that they go to.
+_PACKED, _PART_BITS = 1 << 19, 12
+#: Chunks of one digest, of those packed at a time, that are held in memory until its first copy is known.
+_HELD = 256
 
 
 def _sliding(smaller_or_larger: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -112,18 +117,63 @@ def _whole_characters(data: np.ndarray, drop: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_and.reduceat(drop, start), np.diff(np.append(start, len(data))))
 
 
-def _chunk_rows(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``(doc_id, digest, beside)`` of every chunk in ``docs(doc_id, text)``."""
+def _packed_chunks(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``(part, late, chunks)``: sorted columns of digest, ``doc_id`` and neighbours, by ranges of the digest.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Of a digest that very many chunks have, all but the first ``_HELD`` come late.
+    """
+    chunks = np.concatenate(found, axis=1)
+    chunks = chunks[:, np.lexsort(chunks[::-1])]
+    new = np.flatnonzero(np.append(True, chunks[0, 1:] != chunks[0, :-1]))
+    late = np.arange(chunks.shape[1]) - np.repeat(new, np.diff(np.append(new, chunks.shape[1]))) >= _HELD
+    for which in (False, True):
+        some = chunks[:, late == which]
+        part, start = np.unique(some[0] >> 64 - _PART_BITS, return_index=True)
+        packed = [some[:, at:to].tobytes() for at, to in zip(start, [*start[1:], some.shape[1]])]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array([which] * len(part), pa.bool_()), pa.array(packed, pa.binary())], ["part", "late", "chunks"])
+
+
+def _repeated_chunks(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Each chunk of ``docs(doc_id, text)`` that a document of smaller ``doc_id`` has too.
+
+    ``first_id`` is the smallest such, and ``edge`` tells that the chunk has other neighbours there
+    (``first_beside``). Tasks exchange sorted chunks packed by ranges of their digests. Those of a
+    passage that very many documents share pass by one after the other once its first copy is known.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 chunks = Chunks(text.as_py().encode(), min_bytes)
-                if chunks.ends:
-                    ids = np.full(len(chunks.ends), doc_id.as_py(), np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(chunks.digests), pa.array(chunks.neighbours())], ["doc_id", "digest", "beside"])
-
-    return docs.mapInArrow(run, "doc_id long, digest long, beside long")
+                found.append(np.stack([chunks.digests, np.full(len(chunks.ends), doc_id.as_py(), np.int64), chunks.neighbours()]))
+                held += len(chunks.ends)
+                if held >= _PACKED:
+                    yield from _packed_chunks(found)
+                    found, held = [], 0
+        if held:
+            yield from _packed_chunks(found)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def again(chunks: np.ndarray) -> pa.RecordBatch:
+            old = first[:, np.searchsorted(first[0], chunks[0])]
+            later = chunks[1] > old[1]
+            (digest, doc_id, beside), (_, first_id, first_beside) = chunks[:, later], old[:, later]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_id, digest, first_id, first_beside, beside != first_beside)], ["doc_id", "digest", "first_id", "first_beside", "edge"])
+
+        rows = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
+        for (_, late), packed in itertools.groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
+            parts = (np.frombuffer(chunks.as_buffer(), np.int64).reshape(3, -1) for *_, chunks in packed)
+            if late:
+                yield from map(again, parts)
+                continue
+            chunks = np.concatenate(list(parts), axis=1)
+            first = chunks[:, np.lexsort(chunks[::-1])]
+            first = first[:, np.append(True, first[0, 1:] != first[0, :-1])]
+            yield again(chunks)
+
+    return (docs.mapInArrow(pack, "part int, late boolean, chunks binary").repartition("part").sortWithinPartitions("part", "late")
+            .mapInArrow(match, "doc_id long, digest long, first_id long, first_beside long, edge boolean"))
 
 
 def _surroundings(packed: DataFrame, min_bytes: int) -> DataFrame:
@@ -143,13 +193,9 @@ def _earlier_chunks(docs: DataFrame, packed: DataFrame, min_bytes: int) -> DataF
     """For each document the digests of its chunks that one of smaller ``doc_id`` has (``earlier``).
 
     Those with other neighbours than in the first document come with the text around them there
-    (``edge``, ``before`` and ``after``, in one order). Only minima are grouped by digest, so a
-    passage that very many documents share is counted in parallel.
+    (``edge``, ``before`` and ``after``, in one order).
     """
-    chunks = _chunk_rows(docs.where("doc_id is not null"), min_bytes)
-    shared = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "beside")).alias("first"), F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
-    again = stored(chunks.join(shared, "digest").where("doc_id > first.doc_id").select(
-        "doc_id", "digest", F.col("first.doc_id").alias("first_id"), F.col("first.beside").alias("first_beside"), (F.col("beside") != F.col("first.beside")).alias("edge")), "repeated-chunks")
+    again = stored(_repeated_chunks(docs.where("doc_id is not null"), min_bytes), "repeated-chunks")
     asked = again.where("edge").select("first_id", "digest", "first_beside").distinct().groupBy(F.col("first_id").alias("doc_id")).agg(
         F.collect_list("digest").alias("digests"), F.collect_list("first_beside").alias("besides"))
     around = stored(_surroundings(packed.join(asked, "doc_id").select("text", "digests", "besides"), min_bytes), "passage-ends")

@@ -195,6 +195,18 @@ def test_shared_passages_stay_in_the_first_document(docs, rows):
     assert found[300].text is None and found[301].text == ""
 
 
+def test_chunks_of_a_very_frequent_passage_are_matched_in_parts(spark):
+    passage = _sentence("en", 40)
+    texts = spark.createDataFrame([(i, f"{i} {_sentence('de', 20)}\n{passage}\n{i}") for i in range(700)], "doc_id long, text string").coalesce(1)
+    again = chunks._repeated_chunks(texts, 128)
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan  # chunks are exchanged in packed parts, not as rows
+    shared = {d for d, n in Counter(r.digest for r in again.collect()).items() if n == 699}
+    assert shared and all(r.first_id == 0 for r in again.where(F.col("digest").isin(*shared)).collect())
+    kept = [r.doc_id for r in chunks.remove_repeats(texts).collect() if passage in r.text]
+    assert kept == [0]
+
+
 def test_short_passages_go_from_end_to_end(spark):
     rng = random.Random(11)
     made_up = lambda n: "".join(rng.choices("abcdefghij klmnopqrstuvwxyz", k=n))
