@@ -121,7 +121,7 @@ def test_reconcile_settlement_passes(spark, odd):
 @pytest.mark.parametrize("step", ["order_states", "latest_bonus_events"])
 def test_reconcile_settlement_notices_a_wrong_model(spark, sf001, monkeypatch, step):
     right = getattr(model, step)
-    monkeypatch.setattr(model, step, lambda df: right(df.where(F.xxhash64(df.columns[0]) % 5 != 0)))
+    monkeypatch.setattr(model, step, lambda df, *fields: right(df.where(F.xxhash64(df.columns[0]) % 5 != 0), *fields))
     assert not checks.reconcile_settlement(spark, sf001).first()["test_result"]
 
 
